@@ -224,3 +224,23 @@ def reports_fused(spark: SparkSession, base_dir: str) -> DataFrame:
 def union_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """All eleven reports stacked into one long table (one pass, every row kept)."""
     return tidy_reports(_prepared(spark, base_dir), REPORTS)
+
+
+# ------------------------------------------------------------ reference SQL
+
+_KEEP_SQL = {
+    "all": "TRUE",
+    "known": "r.{dim} <> 'NA'",
+    "known_or_baseline": "(r.{dim} <> 'NA' OR r.year <= " + str(BASELINE_THROUGH) + ")",
+}
+
+
+def report_sql(spec: ReportSpec) -> str:
+    """Reference SQL of one trend report, over the archive tables."""
+    from wavelens.plans.sqltext import recoded_sql, sql_file, with_relations
+
+    levels = ", ".join(f"('{label}', {min(codes)})" for label, codes in spec.levels)
+    value = "lv.label" if spec.dimension is None else f"r.{spec.dimension}"
+    keep = _KEEP_SQL[spec.keep].format(dim=spec.dimension)
+    body = sql_file("trend_report").format(variable=spec.variable, value=value, keep=keep, levels=levels)
+    return with_relations(body, recoded=recoded_sql())

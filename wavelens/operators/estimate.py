@@ -208,3 +208,16 @@ def ratio_estimates(
         if m.count is not None:
             out.append(F.col(f"_N{i}").alias(f"{m.name}_N"))
     return est.select(*out)
+
+
+def degrees_of_freedom(
+    rows: DataFrame, *, subset: Column, scope: Sequence[str] = (), stratum: str = "year", weight: str = "weight"
+) -> DataFrame:
+    """Per report scope: ``n`` subset rows with non-zero weight, ``strata`` among them, ``df`` and ``t``."""
+    scope = list(scope)
+    if not scope:
+        rows = rows.withColumn("_report", F.lit(0))
+        scope = ["_report"]
+    sums = stratum_sums(rows, subset=subset, keys=[], measures=[], count=None, scope=scope, stratum=stratum, weight=weight)
+    facts = design_facts(sums, strata_sizes(sums, scope), scope)
+    return facts.drop("_report") if "_report" in scope else facts

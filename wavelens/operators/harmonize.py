@@ -177,3 +177,31 @@ def tag_provenance(cells: DataFrame, files: DataFrame) -> DataFrame:
     return resp.join(F.broadcast(files.select("path", "year")), "path", "inner").select(
         "path", "case_no", path_part("path", 2).alias("study"), path_part("path", 3).alias("dataset"), "year"
     )
+
+
+def typed_value(target: str, raw: Column) -> Column:
+    """A raw cell value converted to its respondent column type."""
+    if target == BATCH_COLUMN:
+        return integer_text(raw)
+    if target == "weight":
+        return raw.cast("double")
+    return whole_int(raw)
+
+
+def respondent_updates(cells: DataFrame, renames: DataFrame, files: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """Per respondent and target, the latest cell as ``struct(delivered_at, value)``; NULL when no cell.
+
+    Unlike :func:`respondent_rows` this keeps whether a cell arrived at all
+    (a struct holding a NULL value differs from no struct), which a merge
+    needs to tell "set to NULL" from "unchanged".  ``max`` over the struct
+    orders by delivery time first; rows tied on it are exact copies.
+    """
+    mapped = cells.join(
+        F.broadcast(renames.select("path", F.col("source").alias("varname"), "target")),
+        ["path", "varname"],
+        "inner",
+    )
+    cell = F.struct(F.col("delivered_at").alias("at"), F.col("value").alias("v"))
+    aggs = [F.max(F.when(F.col("target") == F.lit(t), cell)).alias(t) for t in targets]
+    wide = mapped.groupBy("path", "case_no").agg(*aggs)
+    return wide.join(F.broadcast(files.select("path", "year")), "path", "inner")

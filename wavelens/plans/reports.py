@@ -244,3 +244,43 @@ def report_sql(spec: ReportSpec) -> str:
     keep = _KEEP_SQL[spec.keep].format(dim=spec.dimension)
     body = sql_file("trend_report").format(variable=spec.variable, value=value, keep=keep, levels=levels)
     return with_relations(body, recoded=recoded_sql())
+
+
+# -------------------------------------------------------------- reshaping jobs
+
+_WIDE_MEASURES = ["jobop", "jobop_low", "jobop_upp", "eqpay", "eqpay_low", "eqpay_upp"]
+
+
+def melt_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The religion wide estimate melted to one row per measure column."""
+    from wavelens.operators.reshape import melt_estimates as melt
+    from wavelens.plans.estimates import group_summary
+
+    return melt(group_summary(spark, base_dir), ["year", "variable", "value", "N"], _WIDE_MEASURES)
+
+
+def split_measure_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Question and measure of each melted column name."""
+    from wavelens.operators.reshape import split_measure_name as split
+
+    return split(melt_estimates(spark, base_dir))
+
+
+def pivot_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The melted religion estimate spread back into the tidy report shape."""
+    from wavelens.operators.reshape import pivot_measures as pivot
+
+    tidy = pivot(melt_estimates(spark, base_dir), ["year", "variable", "value", "N"])
+    return tidy.select(*REPORT_COLUMNS)
+
+
+def sort_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The video report in published order with its position."""
+    return sort_report(report_video(spark, base_dir)).select("position", "year", "value", "question")
+
+
+def report_total_12th(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The overall agreement report for the 12th-grade survey."""
+    from wavelens.plans.load import prepared_respondents
+
+    return report(prepared_respondents(spark, base_dir, survey="12th"), SPECS["report_total"])

@@ -41,3 +41,13 @@ def sf0001(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="wavelens-case-")
+
+
+@pytest.fixture(scope="session")
+def tiny_archive(spark, tmp_path_factory):
+    from archive_case import write_archive
+
+    from wavelens.sources.tables import Archive
+
+    folder = str(tmp_path_factory.mktemp("archive"))
+    return Archive(spark, write_archive(spark, folder))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelens.functions.codes import percent_text
-from wavelens.plans.load import prepared_respondents
-from wavelens.plans.reports import REPORTS, SPECS, report, report_social_media, report_total, tidy_reports
+from wavelens.plans.reports import REPORTS, SPECS, report_social_media, report_total, tidy_reports
 from wavelens.session import run_folder
 from wavelens.sources import report_csv
 
@@ -37,8 +38,14 @@ def write_reports(spark: SparkSession, respondents: DataFrame, out_dir: str, ski
     stage = f"{out_dir}/_all_reports.parquet"
     tidy_reports(respondents, REPORTS).write.mode("overwrite").parquet(stage)
     all_rows = spark.read.parquet(stage)
-    for spec in REPORTS:
+
+    def sink(spec) -> None:
         report_csv.sink_report_csv(all_rows.filter(F.col("variable") == spec.variable), f"{out_dir}/{spec.file}")
+
+    # The eleven file writes are small independent jobs; submitting them from
+    # a few threads lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(sink, REPORTS))
     if skipped is not None:
         skipped.write.mode("overwrite").parquet(f"{out_dir}/skipped_files")
     names = F.create_map(*[x for s in REPORTS for x in (F.lit(s.variable), F.lit(s.name))])
@@ -49,7 +56,7 @@ def write_reports(spark: SparkSession, respondents: DataFrame, out_dir: str, ski
 
 def write_all_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch job: load and recode once, write the eleven report CSV files and the skipped files."""
-    from wavelens.plans.load import plan_load, stage_respondents
+    from wavelens.plans.load import stage_respondents
     from wavelens.sources.tables import Archive
 
     out = run_folder(spark, "reports")

@@ -83,16 +83,26 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 @contextmanager
 def small_job(spark: SparkSession):
-    """Run a job over small, fixed-size metadata without adaptive re-planning.
+    """Run a job over small, fixed-size metadata with settings fit for a few thousand rows.
 
-    Adaptive execution plans a query stage by stage, which costs a round trip
-    per shuffle; for metadata of a few thousand rows that overhead dominates.
-    The previous setting is restored afterwards.
+    Adaptive execution plans a query stage by stage, whole-stage code
+    generation compiles every stage, and many shuffle partitions mean many
+    tiny tasks; for metadata tables these fixed costs dominate the work.  The
+    previous settings are restored afterwards.
     """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.shuffle.partitions": "1",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield spark
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

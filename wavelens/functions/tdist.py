@@ -20,12 +20,18 @@ UDF on a one-row DataFrame and never touches respondent rows.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+# The UDF below runs on executors; pickling this module by value ships its
+# code with the UDF, so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Above this many degrees of freedom the series below is exact in double precision.
 _SERIES_FROM = 5000
 

@@ -105,3 +105,34 @@ def filter_known_or_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _r(spark, base_dir)
     keep = domain() & keep_rows("known_or_baseline", F.col("hrssocmed"), F.col("year"))
     return rows.filter(keep).select(*KEY, "year", F.col("hrssocmed").alias("value"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# What the filter jobs return, over the relation `recoded` (the analysis table).
+
+FILTER_DOMAIN_SQL = """
+SELECT r.path, r.case_no, r.year, d.n_h
+FROM recoded r JOIN (SELECT year, count(*) AS n_h FROM recoded GROUP BY year) d ON d.year = r.year
+WHERE r.IRN_00030 = 1
+"""
+
+FILTER_KNOWN_LEVEL_SQL = """
+SELECT path, case_no, year, religimp AS value FROM recoded WHERE IRN_00030 = 1 AND religimp <> 'NA'
+"""
+
+FILTER_KNOWN_OR_BASELINE_SQL = """
+SELECT path, case_no, year, hrssocmed AS value
+FROM recoded WHERE IRN_00030 = 1 AND (hrssocmed <> 'NA' OR year <= 2017)
+"""
+
+
+def reference_sql() -> dict[str, str]:
+    """Reference SQL of the filter jobs over the archive tables, by job name."""
+    from wavelens.plans.sqltext import recoded_sql, with_relations
+
+    statements = {
+        "filter_domain": FILTER_DOMAIN_SQL,
+        "filter_known_level": FILTER_KNOWN_LEVEL_SQL,
+        "filter_known_or_baseline": FILTER_KNOWN_OR_BASELINE_SQL,
+    }
+    return {name: with_relations(sql, recoded=recoded_sql()) for name, sql in statements.items()}

@@ -60,3 +60,15 @@ def test_scan_pushes_path_and_name_filters(archive):
         wanted_cells(archive, plan).explain("formatted")
     pushed = [line for line in buf.getvalue().splitlines() if "PushedFilters" in line]
     assert pushed and "In(path" in pushed[0] and "In(varname" in pushed[0]
+
+
+def test_large_resolution_loads_through_written_table(archive, monkeypatch):
+    from wavelens.plans import load
+
+    expected = sorted(tuple(r) for r in load_respondents(archive, plan_load(archive)).collect())
+    monkeypatch.setattr(load, "MAX_BROADCAST_COLUMNS", 1)
+    plan = plan_load(archive)
+    assert not plan.local and plan.paths is None
+    got = sorted(tuple(r) for r in load_respondents(archive, plan).collect())
+    assert got == expected
+    assert [(r.path, r.reason) for r in plan.skipped.collect()] == [(F2, "no weight column")]

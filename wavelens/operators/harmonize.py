@@ -133,7 +133,17 @@ def prune_cells(answers: DataFrame, paths: Sequence[str] | None, names: Sequence
     return answers if cond is None else answers.filter(cond)
 
 
-def respondent_rows(cells: DataFrame, renames: DataFrame, files: DataFrame, targets: Sequence[str]) -> DataFrame:
+def _maybe_broadcast(df: DataFrame, broadcast: bool) -> DataFrame:
+    return F.broadcast(df) if broadcast else df
+
+
+def respondent_rows(
+    cells: DataFrame,
+    renames: DataFrame,
+    files: DataFrame,
+    targets: Sequence[str],
+    broadcast_maps: bool = True,
+) -> DataFrame:
     """Fold the cells of the taken columns into one wide row per (path, case_no).
 
     ``renames`` maps (path, source) to a canonical ``target`` (NULL for a
@@ -142,9 +152,11 @@ def respondent_rows(cells: DataFrame, renames: DataFrame, files: DataFrame, targ
     the cell with the latest ``delivered_at`` (``max_by`` ignores rows of
     other targets, whose ordering is NULL).  The partial aggregation before
     the shuffle collapses a respondent's cells inside each task.
+    ``broadcast_maps`` marks the two metadata tables for broadcast; leave it
+    off when they are too large for every executor to hold.
     """
     mapped = cells.join(
-        F.broadcast(renames.select("path", F.col("source").alias("varname"), "target")),
+        _maybe_broadcast(renames.select("path", F.col("source").alias("varname"), "target"), broadcast_maps),
         ["path", "varname"],
         "inner",
     )
@@ -153,7 +165,7 @@ def respondent_rows(cells: DataFrame, renames: DataFrame, files: DataFrame, targ
         for t in targets
     ]
     wide = mapped.groupBy("path", "case_no").agg(*aggs)
-    return wide.join(F.broadcast(files.select("path", "year")), "path", "inner")
+    return wide.join(_maybe_broadcast(files.select("path", "year"), broadcast_maps), "path", "inner")
 
 
 def finish_respondents(wide: DataFrame, item_targets: Sequence[str]) -> DataFrame:
@@ -188,7 +200,13 @@ def typed_value(target: str, raw: Column) -> Column:
     return whole_int(raw)
 
 
-def respondent_updates(cells: DataFrame, renames: DataFrame, files: DataFrame, targets: Sequence[str]) -> DataFrame:
+def respondent_updates(
+    cells: DataFrame,
+    renames: DataFrame,
+    files: DataFrame,
+    targets: Sequence[str],
+    broadcast_maps: bool = True,
+) -> DataFrame:
     """Per respondent and target, the latest cell as ``struct(delivered_at, value)``; NULL when no cell.
 
     Unlike :func:`respondent_rows` this keeps whether a cell arrived at all
@@ -197,11 +215,11 @@ def respondent_updates(cells: DataFrame, renames: DataFrame, files: DataFrame, t
     orders by delivery time first; rows tied on it are exact copies.
     """
     mapped = cells.join(
-        F.broadcast(renames.select("path", F.col("source").alias("varname"), "target")),
+        _maybe_broadcast(renames.select("path", F.col("source").alias("varname"), "target"), broadcast_maps),
         ["path", "varname"],
         "inner",
     )
     cell = F.struct(F.col("delivered_at").alias("at"), F.col("value").alias("v"))
     aggs = [F.max(F.when(F.col("target") == F.lit(t), cell)).alias(t) for t in targets]
     wide = mapped.groupBy("path", "case_no").agg(*aggs)
-    return wide.join(F.broadcast(files.select("path", "year")), "path", "inner")
+    return wide.join(_maybe_broadcast(files.select("path", "year"), broadcast_maps), "path", "inner")

@@ -33,9 +33,10 @@ from wavelens.operators.harmonize import (
 from wavelens.session import run_folder, small_job
 from wavelens.sources.tables import Archive
 
-# Largest column map broadcast to the cell scan.  The map is bounded by the
-# archive's header table (one row per file column); beyond this size the
-# pairing falls back to a shuffled join.
+# Largest column map collected to the driver and broadcast to the cell scan.
+# The map is bounded by the archive's header table (one row per file column);
+# beyond this size it is written to a table instead, the scan gets no IN
+# filters and the cells pair with their targets through a shuffled join.
 MAX_BROADCAST_COLUMNS = 2_000_000
 
 
@@ -43,9 +44,11 @@ MAX_BROADCAST_COLUMNS = 2_000_000
 class LoadPlan:
     """Resolved metadata of one load: what to read and how to name it.
 
-    ``weighted``, ``skipped`` and ``colmap`` are small local tables built from
-    the collected resolution, so later plans broadcast them without
-    re-running the metadata joins.
+    When the resolution is small (``local``), ``weighted``, ``skipped`` and
+    ``colmap`` are local tables built from the collected rows, later plans
+    broadcast them, and ``paths``/``names`` feed ``IN`` filters to the scan.
+    Otherwise they are read back from a written table, ``paths``/``names``
+    are ``None`` and joins against them shuffle.
     """
 
     survey: str
@@ -53,8 +56,13 @@ class LoadPlan:
     weighted: DataFrame    # path, year, weight_column
     skipped: DataFrame     # path, year, reason
     colmap: DataFrame      # path, source, target (NULL target: read, feeds nothing)
-    paths: list[str]
-    names: list[str]
+    paths: list[str] | None
+    names: list[str] | None
+    local: bool = True
+
+    def hint(self, df: DataFrame) -> DataFrame:
+        """``df`` marked for broadcast when the resolution is small, unchanged otherwise."""
+        return F.broadcast(df) if self.local else df
 
     @property
     def item_targets(self) -> list[str]:
@@ -87,20 +95,22 @@ _SKIPPED_SCHEMA = "path string, year int, reason string"
 def plan_load(archive: Archive, survey: str = "8th", items: Sequence[str] = REPORT_ITEMS) -> LoadPlan:
     """Resolve items to files and columns.
 
-    Runs the metadata joins once and collects their result: it is bounded by
-    the archive's header table (one row per column of each data file), not by
-    respondents, and checked against ``MAX_BROADCAST_COLUMNS``.
+    Runs the metadata joins once.  Their result is bounded by the archive's
+    header table (one row per column of each data file), not by respondents;
+    up to ``MAX_BROADCAST_COLUMNS`` rows it is collected so the scan of the
+    extract gets ``IN`` filters and the joins broadcast it.  A larger
+    resolution is written to a table under the checkpoint folder and read
+    back, and the load pairs cells with it through shuffled joins.
     """
     spark = archive.spark
     items = tuple(items)
     colmap, skipped = resolve_columns(archive, survey, items)
     with small_job(spark):
         rows = colmap.limit(MAX_BROADCAST_COLUMNS + 1).collect()
-        skipped_rows = skipped.collect()
     if len(rows) > MAX_BROADCAST_COLUMNS:
-        raise ValueError(
-            f"more than {MAX_BROADCAST_COLUMNS} file columns to read; split the load by survey year"
-        )
+        return _written_plan(spark, survey, items, colmap, skipped)
+    with small_job(spark):
+        skipped_rows = skipped.collect()
     local_map = spark.createDataFrame([tuple(r) for r in rows], _COLMAP_SCHEMA)
     weight_rows = sorted({(r["path"], r["year"], r["weight_column"]) for r in rows})
     weighted = spark.createDataFrame(weight_rows, "path string, year int, weight_column string")
@@ -116,6 +126,26 @@ def plan_load(archive: Archive, survey: str = "8th", items: Sequence[str] = REPO
     )
 
 
+def _written_plan(
+    spark: SparkSession, survey: str, items: tuple[str, ...], colmap: DataFrame, skipped: DataFrame
+) -> LoadPlan:
+    """A resolution too large for the driver, written once and read back."""
+    out = run_folder(spark, f"load_plan_{survey}")
+    colmap.write.parquet(f"{out}/colmap")
+    skipped.write.parquet(f"{out}/skipped")
+    written = spark.read.parquet(f"{out}/colmap")
+    return LoadPlan(
+        survey=survey,
+        items=items,
+        weighted=written.select("path", "year", "weight_column").distinct(),
+        skipped=spark.read.parquet(f"{out}/skipped"),
+        colmap=written.select("path", "source", "target"),
+        paths=None,
+        names=None,
+        local=False,
+    )
+
+
 def wanted_cells(archive: Archive, plan: LoadPlan) -> DataFrame:
     """Extract rows of the taken columns of the usable files, pruned at the scan."""
     return prune_cells(archive.answers, plan.paths, plan.names)
@@ -123,7 +153,9 @@ def wanted_cells(archive: Archive, plan: LoadPlan) -> DataFrame:
 
 def load_respondents(archive: Archive, plan: LoadPlan) -> DataFrame:
     """The harmonised respondent table of a resolved load (lazy)."""
-    wide = respondent_rows(wanted_cells(archive, plan), plan.colmap, plan.weighted, plan.targets)
+    wide = respondent_rows(
+        wanted_cells(archive, plan), plan.colmap, plan.weighted, plan.targets, broadcast_maps=plan.local
+    )
     return finish_respondents(wide, plan.item_targets)
 
 

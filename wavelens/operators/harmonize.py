@@ -137,6 +137,16 @@ def _maybe_broadcast(df: DataFrame, broadcast: bool) -> DataFrame:
     return F.broadcast(df) if broadcast else df
 
 
+def _slotted(renames: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """The column map with each target as its 1-based position in ``targets`` (0: feeds nothing).
+
+    The position is computed once per map row, so the per-cell aggregation
+    compares integers instead of target names.
+    """
+    slot = F.coalesce(F.array_position(F.array(*[F.lit(t) for t in targets]), F.col("target")), F.lit(0))
+    return renames.select("path", F.col("source").alias("varname"), slot.cast("int").alias("_slot"))
+
+
 def respondent_rows(
     cells: DataFrame,
     renames: DataFrame,
@@ -155,14 +165,10 @@ def respondent_rows(
     ``broadcast_maps`` marks the two metadata tables for broadcast; leave it
     off when they are too large for every executor to hold.
     """
-    mapped = cells.join(
-        _maybe_broadcast(renames.select("path", F.col("source").alias("varname"), "target"), broadcast_maps),
-        ["path", "varname"],
-        "inner",
-    )
+    mapped = cells.join(_maybe_broadcast(_slotted(renames, targets), broadcast_maps), ["path", "varname"], "inner")
     aggs = [
-        F.max_by("value", F.when(F.col("target") == F.lit(t), F.col("delivered_at"))).alias(t)
-        for t in targets
+        F.max_by("value", F.when(F.col("_slot") == F.lit(i), F.col("delivered_at"))).alias(t)
+        for i, t in enumerate(targets, start=1)
     ]
     wide = mapped.groupBy("path", "case_no").agg(*aggs)
     return wide.join(_maybe_broadcast(files.select("path", "year"), broadcast_maps), "path", "inner")
@@ -214,12 +220,8 @@ def respondent_updates(
     needs to tell "set to NULL" from "unchanged".  ``max`` over the struct
     orders by delivery time first; rows tied on it are exact copies.
     """
-    mapped = cells.join(
-        _maybe_broadcast(renames.select("path", F.col("source").alias("varname"), "target"), broadcast_maps),
-        ["path", "varname"],
-        "inner",
-    )
+    mapped = cells.join(_maybe_broadcast(_slotted(renames, targets), broadcast_maps), ["path", "varname"], "inner")
     cell = F.struct(F.col("delivered_at").alias("at"), F.col("value").alias("v"))
-    aggs = [F.max(F.when(F.col("target") == F.lit(t), cell)).alias(t) for t in targets]
+    aggs = [F.max(F.when(F.col("_slot") == F.lit(i), cell)).alias(t) for i, t in enumerate(targets, start=1)]
     wide = mapped.groupBy("path", "case_no").agg(*aggs)
     return wide.join(_maybe_broadcast(files.select("path", "year"), broadcast_maps), "path", "inner")

@@ -200,7 +200,8 @@ def remove_repeats(
         total, n_wide = sizes.select(F.sum(F.when(~F.col("wide"), F.col("bytes"))), F.count_if("wide")).first()
         if total:
             narrow = segments.join(sizes.where("not wide"), "anchor").select("at.*", "anchor", "segment", "copies")
-            task = F.pmod(F.xxhash64("anchor"), F.lit(max(1, total // shard_bytes))).alias("task")
+            # Tasks of half a shard, so that few need a second one.
+            task = F.pmod(F.xxhash64("anchor"), F.lit(max(1, 2 * total // shard_bytes))).alias("task")
             found = _cut(docs, narrow, length).drop("doc", "start").groupBy(task).applyInPandas(check, "segment binary, from long, to long")
             found = saved(found.distinct(), "repeated")
             span = F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + length - 1).alias("end"))

@@ -70,7 +70,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, group: np.ndarray, limi
             differs = eight[at[walking] + now[walking]] ^ eight[other[walking] + now[walking]]
             # The lowest bit set lies in the first byte that differs.
             lowest = differs & (~differs + np.uint64(1))
-            equal = np.where(differs == 0, 8, (np.log2(np.maximum(lowest, 1).astype(np.float64)) // 8).astype(np.int64))
+            equal = np.where(differs == 0, 8, (np.frexp(lowest.astype(np.float64))[1] - 1) >> 3)
             now[walking] += equal
             walking = walking[(equal == 8) & (now[walking] < limit)]
         now = np.minimum(now, limit)

@@ -100,6 +100,8 @@ class Tagger:
 
     def fit(self, texts: list[str], labels: list[str], rounds: int = 6, length: int = 48, seed: int = 7) -> Tagger:
         """Learn from texts of one language each, cut up and mixed, so that the language changes now and then."""
+        if not texts:
+            return self
         rng = np.random.default_rng(seed)
         encoded = [x.encode() for x in texts]
         data = np.frombuffer(b"".join(encoded), np.uint8)

@@ -72,6 +72,8 @@ class Items:
         shard[last] = 0
         order, _ = suffix_array(shard, int(self.lengths.max()))
         low, high = find_ranges(shard, order, self.windows, self.lengths)
+        if (low == high).all():
+            return none
         window = np.repeat(np.arange(len(low)), high - low)
         word = places[order[ranges(low, high - low)]]
         # Each window may stand in several items.

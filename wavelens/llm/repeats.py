@@ -18,6 +18,8 @@ from wavelens.session import run_folder
 
 #: Bytes of a repeated string.
 LENGTH = 400
+#: Bytes of an anchor, in hundredths of the string's: the first one, and those that replace it where it is too common.
+GRAMS = (8, 68, 96, 100)
 #: Bytes of text in a suffix array.
 SHARD_BYTES = 4 << 20
 
@@ -188,7 +190,8 @@ def remove_repeats(
         return pd.DataFrame({"segment": rows["segment"].to_numpy()[of], "from": begin - edges[of], "to": end - edges[of]})
 
     spans, pieces = [], docs.select("doc", F.lit(0).cast("long").alias("start"), "text")
-    for gram in (32, length - 128, length - 16, length):
+    for share in GRAMS:
+        gram = length * share // 100
         runs = saved(_anchored(pieces, length, gram), "anchors")
         shared = runs.groupBy("anchor").agg((F.count("*") + F.count_if("periodic")).alias("n")).where("n > 1").select("anchor")
         shared_runs = runs.join(shared, "anchor")

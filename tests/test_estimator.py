@@ -117,3 +117,28 @@ def test_single_respondent_stratum_fails(spark):
     rows = HAND_ROWS + [(2021, 1.0, 1, 5)]
     with pytest.raises(Exception, match="single respondent"):
         _estimate(spark.createDataFrame(rows, SCHEMA), ["year"]).collect()
+
+
+@pytest.mark.parametrize("rows", [[(2018, None, 2, 1)], [(2021, 1.0, 2, 1)]])
+def test_broken_design_fails_even_if_only_the_ratio_is_read(spark, rows):
+    df = spark.createDataFrame(HAND_ROWS + rows, SCHEMA)
+    with pytest.raises(Exception, match="design has"):
+        _estimate(df, ["year"]).select("m").collect()
+
+
+def test_respondents_are_scanned_once(spark, scratch):
+    spark.createDataFrame(HAND_ROWS, SCHEMA).write.parquet(f"{scratch}/rows")
+    plan = _estimate(spark.read.parquet(f"{scratch}/rows"), ["year"])._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
+def test_undated_respondents_are_a_stratum_of_their_own(spark):
+    rows = [(None, 1.0, 1, 5), (None, 1.0, 1, 1), (None, 1.0, 2, 1)]
+    df = spark.createDataFrame(HAND_ROWS + rows, SCHEMA)
+    got = {r.year: r for r in _estimate(df, ["year"]).collect()}
+    assert got[None].m == 0.5 and got[None].df == 9 - 3
+
+
+def test_empty_domain_keeps_its_degrees_of_freedom_row(spark):
+    (r,) = degrees_of_freedom(spark.createDataFrame(HAND_ROWS, SCHEMA), subset=F.lit(False)).collect()
+    assert (r.n, r.strata, r.df, r.t) == (0, 0, 0, None)

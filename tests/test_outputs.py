@@ -28,9 +28,8 @@ def test_csv_round_trip_keeps_na_category_apart_from_null(spark, small_report, s
     path = os.path.join(scratch, "socmed.csv")
     report_csv.sink_report_csv(small_report, path)
     report_csv.sink_report_csv(small_report, path)  # a rerun replaces the file
-    parts = glob.glob(os.path.join(path, "part-*.csv"))
-    assert len(parts) == 1
-    lines = open(parts[0], encoding="utf-8").read().splitlines()
+    assert glob.glob(f"{path}*") == [path] and os.path.isfile(path)
+    lines = open(path, encoding="utf-8").read().splitlines()
     assert lines[0] == "year,variable,value,question,N,low,pct,upp"
     assert len(lines) == len(ROWS) + 1
     assert lines[1].startswith("2017,hrssocmed,NA,eqpay,10,,,")

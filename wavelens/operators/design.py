@@ -32,7 +32,9 @@ def survey_design(rows: DataFrame, stratum: str = "year", weight: str = "weight"
 def filter_domain(rows: DataFrame, subset: Column, sizes: DataFrame, stratum: str = "year") -> DataFrame:
     """Rows of the domain with their stratum's full size ``n_h`` attached.
 
-    The sizes table has one row per stratum; it is joined by key and left to
+    A NULL stratum matches itself.  The sizes table has one row per stratum; it is joined by key and left to
     the planner, which broadcasts it when its measured size is small.
     """
-    return rows.filter(F.coalesce(subset, F.lit(False))).join(sizes.select(stratum, "n_h"), stratum, "inner")
+    sizes = sizes.select(F.col(stratum).alias("_stratum"), "n_h")
+    inside = rows.filter(F.coalesce(subset, F.lit(False)))
+    return inside.join(sizes, F.col(stratum).eqNullSafe(F.col("_stratum")), "inner").drop("_stratum")

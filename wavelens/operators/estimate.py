@@ -24,8 +24,8 @@ collapses rows inside each task before the shuffle, so the shuffle carries a
 few sums per group and stratum whatever the number of respondents, and a
 skewed year costs nothing extra.  Everything after that aggregation runs on
 those few rows: the stratum sizes come from the same aggregate (rows outside
-the subset are counted, not summed), the per-report ``df`` and design checks
-are a one-row-per-report table, and the variance needs one more small
+the subset are counted, not summed), and so do the per-report ``df`` and the
+design checks, all as window sums; the variance needs one more small
 aggregation per group.
 """
 
@@ -109,38 +109,31 @@ def stratum_sums(
     return base.groupBy(*group).agg(*aggs)
 
 
-def strata_sizes(sums: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Stratum sizes over all rows (in and out of the subset), with weight checks."""
-    return sums.groupBy(*scope, "_h").agg(
-        F.sum("_rows").alias("_n_h"),
-        F.sum("_null_w").alias("_null_w"),
-        F.sum("_sum_w").alias("_total_w"),
-    )
-
-
-def design_facts(sums: DataFrame, sizes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per report: subset rows with non-zero weight, their strata, df and t.
+def with_design(sums: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add stratum sizes, degrees of freedom and t multipliers to the sums; fail on a broken design.
 
-    The row also carries the design checks: a NULL weight anywhere in the
-    design, or a stratum of one respondent, fails the job when ``t`` is read.
+    All are window sums over the few rows of ``stratum_sums``, so the respondents
+    are read once.  A NULL weight anywhere in the design, or a stratum of one
+    respondent, fails the job whatever columns are read later: the check is a
+    filter.  A NULL stratum is a stratum like any other.
     """
-    scope = list(scope) or ["_report"]
-    sub = sums.filter("_f").groupBy(*scope, "_h").agg(F.sum("_nz").alias("_nz"))
-    counted = sub.groupBy(*scope).agg(
-        F.sum("_nz").cast("long").alias("n"),
-        F.count_if(F.col("_nz") > 0).cast("long").alias("strata"),
+    stratum, whole = Window.partitionBy(*scope, "_h"), Window.partitionBy(*scope)
+    sized = sums.withColumns({
+        "_n_h": F.sum("_rows").over(stratum),
+        "_in_h": F.sum("_nz").over(stratum),
+    })
+    facts = sized.withColumns({
+        "_bad_w": F.sum("_null_w").over(whole),
+        "_least_h": F.min("_n_h").over(whole),
+        "_n_all": F.sum("_nz").over(whole),
+        "_strata": F.size(F.collect_set(F.when(F.col("_in_h") > 0, F.struct("_h"))).over(whole)),
+    })
+    sound = (
+        F.when(F.col("_bad_w") > 0, F.raise_error(F.lit("design has respondents with a NULL weight")).cast("boolean"))
+        .when(F.col("_least_h") < 2, F.raise_error(F.lit("design has a stratum with a single respondent")).cast("boolean"))
+        .otherwise(F.lit(True))
     )
-    checks = sizes.groupBy(*scope).agg(
-        F.sum("_null_w").alias("_bad_w"), F.count_if(F.col("_n_h") < 2).alias("_bad_h")
-    )
-    joined = counted.join(checks, list(scope), "inner")
-    df_col = F.col("n") - F.col("strata")
-    t = (
-        F.when(F.col("_bad_w") > 0, F.raise_error(F.lit("design has respondents with a NULL weight")))
-        .when(F.col("_bad_h") > 0, F.raise_error(F.lit("design has a stratum with a single respondent")))
-        .when(df_col >= 1, t975(df_col))
-    )
-    return joined.select(*scope, "n", "strata", df_col.alias("df"), t.alias("t"))
+    return facts.filter(sound).withColumn("_df", (F.col("_n_all") - F.col("_strata")).cast("long"))
 
 
 def ratio_estimates(
@@ -171,9 +164,7 @@ def ratio_estimates(
         rows, subset=subset, keys=keys, measures=measures, count=count,
         scope=scope, stratum=stratum, weight=weight,
     )
-    sizes = strata_sizes(sums, scope)
-    facts = design_facts(sums, sizes, scope)
-    per = sums.filter("_f").join(sizes.select(*scope, "_h", "_n_h"), [*scope, "_h"], "inner")
+    per = with_design(sums, scope).filter("_f")
     grp = Window.partitionBy(*scope, *keys)
     n_h = F.col("_n_h").cast("double")
     terms: list[Column] = []
@@ -187,7 +178,7 @@ def ratio_estimates(
         term = F.try_divide(n_h, n_h - F.lit(1.0)) * (u2 - F.try_divide(u1 * u1, n_h))
         terms.append(term.alias(f"_v{i}"))
     per = per.select("*", *terms)
-    aggs: list[Column] = [F.sum("_N").cast("long").alias("N")]
+    aggs: list[Column] = [F.sum("_N").cast("long").alias("N"), F.first("_df").alias("df")]
     for i, m in enumerate(measures):
         aggs += [
             F.try_divide(F.sum(f"_Sy{i}"), F.sum(f"_Sx{i}")).alias(f"_R{i}"),
@@ -196,7 +187,7 @@ def ratio_estimates(
         if m.count is not None:
             aggs.append(F.sum(f"_N{i}").cast("long").alias(f"_N{i}"))
     est = per.groupBy(*scope, *keys).agg(*aggs)
-    est = est.join(facts.select(*scope, "df", "t"), scope, "inner")
+    est = est.withColumn("t", F.when(F.col("df") >= 1, t975(F.col("df"))))
     shown = [c for c in scope if c != "_report"]
     out: list[Column] = [F.col(c) for c in shown + keys] + [F.col("N"), F.col("df")]
     for i, m in enumerate(measures):
@@ -219,5 +210,9 @@ def degrees_of_freedom(
         rows = rows.withColumn("_report", F.lit(0))
         scope = ["_report"]
     sums = stratum_sums(rows, subset=subset, keys=[], measures=[], count=None, scope=scope, stratum=stratum, weight=weight)
-    facts = design_facts(sums, strata_sizes(sums, scope), scope)
+    # Every report has its respondents outside the subset too, so one without any inside keeps its row.
+    facts = with_design(sums, scope).groupBy(*scope).agg(
+        F.first("_n_all").cast("long").alias("n"), F.first("_strata").cast("long").alias("strata"), F.first("_df").alias("df")
+    )
+    facts = facts.withColumn("t", F.when(F.col("df") >= 1, t975(F.col("df"))))
     return facts.drop("_report") if "_report" in scope else facts

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -208,16 +209,34 @@ def read_staged(spark: SparkSession, out_dir: str, columns: Sequence[str]) -> Da
 _STAGED: dict[tuple, tuple[str, list[str]]] = {}
 
 
+def _prepared_key(spark: SparkSession, base_dir: str, survey: str, items: Sequence[str]) -> tuple:
+    """What a staged table depends on: the session, the request, and the age and size of the archive's files."""
+    files = [
+        spark.read.parquet(f"{base_dir}/{name}.parquet").select(
+            F.col("_metadata.file_modification_time").alias("at"), F.col("_metadata.file_size").alias("size")
+        )
+        for name in ("answers", "codebook", "data_files", "file_columns", "waves")
+    ]
+    version = reduce(DataFrame.union, files).agg(F.max("at"), F.sum("size"), F.count("*")).first()
+    return (spark.sparkContext.applicationId, base_dir.rstrip("/"), survey, tuple(items), *map(str, version))
+
+
+def prepared_skipped(spark: SparkSession, base_dir: str, survey: str = "8th", items: Sequence[str] = REPORT_ITEMS) -> DataFrame:
+    """The files that the staged respondent table had to leave out."""
+    prepared_respondents(spark, base_dir, survey, items)
+    return spark.read.parquet(f"{_STAGED[_prepared_key(spark, base_dir, survey, items)][0]}/skipped_files")
+
+
 def prepared_respondents(
     spark: SparkSession, base_dir: str, survey: str = "8th", items: Sequence[str] = REPORT_ITEMS
 ) -> DataFrame:
     """The recoded respondent table, loaded and written once per session and archive.
 
     Every report of a session reads the same staged table, so the extract is
-    scanned once however many reports run.  Call ``forget_prepared`` after the
-    archive changes.
+    scanned once however many reports run.  When the archive's files change, the
+    table is made anew.
     """
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), survey, tuple(items))
+    key = _prepared_key(spark, base_dir, survey, items)
     if key not in _STAGED:
         out = run_folder(spark, f"respondents_{survey}")
         df = stage_respondents(Archive(spark, base_dir), out, survey, items, recode=True)
@@ -238,6 +257,5 @@ def load_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def respondents_recoded(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The analysis table: loaded respondents plus every derived column, staged once."""
-    archive = Archive(spark, base_dir)
-    return stage_respondents(archive, run_folder(spark, "respondents_recoded"), recode=True)
+    """The analysis table that all reports read: loaded respondents plus every derived column, staged once."""
+    return prepared_respondents(spark, base_dir)

@@ -9,22 +9,20 @@ from pyspark.sql import functions as F
 
 from wavelens.functions.codes import percent_text
 from wavelens.plans.reports import REPORTS, SPECS, report_social_media, report_total, tidy_reports
-from wavelens.session import run_folder
+from wavelens.session import output_folder, run_folder
 from wavelens.sources import report_csv
 
 
 def sink_report_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the social-media report as CSV and return its lines read back, numbered."""
-    out = f"{run_folder(spark, 'report_csv')}/{SPECS['report_social_media'].file}"
-    report_csv.sink_report_csv(report_social_media(spark, base_dir), out)
-    return report_csv.report_lines(spark, out)
+    report_social_media(spark, base_dir)
+    return report_csv.report_lines(spark, f"{output_folder(spark, base_dir)}/{SPECS['report_social_media'].file}")
 
 
 def scan_report_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the social-media report as CSV and read it back with the report schema."""
-    out = f"{run_folder(spark, 'report_csv')}/{SPECS['report_social_media'].file}"
-    report_csv.sink_report_csv(report_social_media(spark, base_dir), out)
-    return report_csv.scan_report_csv(spark, out)
+    report_social_media(spark, base_dir)
+    return report_csv.scan_report_csv(spark, f"{output_folder(spark, base_dir)}/{SPECS['report_social_media'].file}")
 
 
 def write_reports(spark: SparkSession, respondents: DataFrame, out_dir: str, skipped: DataFrame | None = None) -> DataFrame:
@@ -35,8 +33,8 @@ def write_reports(spark: SparkSession, respondents: DataFrame, out_dir: str, ski
     instead of re-aggregating the respondents.  Returns one row per report:
     its name, file and row count.
     """
-    stage = f"{out_dir}/_all_reports.parquet"
-    tidy_reports(respondents, REPORTS).write.mode("overwrite").parquet(stage)
+    stage = run_folder(spark, "reports")
+    tidy_reports(respondents, REPORTS).write.parquet(stage)
     all_rows = spark.read.parquet(stage)
 
     def sink(spec) -> None:
@@ -48,22 +46,17 @@ def write_reports(spark: SparkSession, respondents: DataFrame, out_dir: str, ski
         list(pool.map(sink, REPORTS))
     if skipped is not None:
         skipped.write.mode("overwrite").parquet(f"{out_dir}/skipped_files")
-    names = F.create_map(*[x for s in REPORTS for x in (F.lit(s.variable), F.lit(s.name))])
-    files = F.create_map(*[x for s in REPORTS for x in (F.lit(s.variable), F.lit(s.file))])
-    counts = all_rows.groupBy("variable").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.select(names[F.col("variable")].alias("report"), files[F.col("variable")].alias("file"), "rows")
+    counts = {x["variable"]: x["count"] for x in all_rows.groupBy("variable").count().collect()}
+    written = [(spec.name, spec.file, counts.get(spec.variable, 0)) for spec in REPORTS]
+    return spark.createDataFrame(written, "report string, file string, rows bigint")
 
 
 def write_all_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch job: load and recode once, write the eleven report CSV files and the skipped files."""
-    from wavelens.plans.load import stage_respondents
-    from wavelens.sources.tables import Archive
-
-    out = run_folder(spark, "reports")
-    archive = Archive(spark, base_dir)
-    respondents = stage_respondents(archive, f"{out}/respondents_table", recode=True)
-    skipped = spark.read.parquet(f"{out}/respondents_table/skipped_files")
-    return write_reports(spark, respondents, out, skipped)
+    from wavelens.plans.load import prepared_respondents, prepared_skipped
+
+    respondents = prepared_respondents(spark, base_dir)
+    return write_reports(spark, respondents, output_folder(spark, base_dir), prepared_skipped(spark, base_dir))
 
 
 def format_percent(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ from wavelens.functions.codes import in_codes, in_range
 from wavelens.functions.recode import NA
 from wavelens.names import DOMAIN_ITEM, JOBOP_ITEM, QUESTIONS
 from wavelens.operators.estimate import Measure, ratio_estimates
+from wavelens.session import output_folder, run_folder
+from wavelens.sources.report_csv import sink_report_csv
 
 # Year through which the dimension reports keep the unsplit 'NA' baseline.
 BASELINE_THROUGH = 2017
@@ -194,12 +196,21 @@ def _prepared(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepared_respondents(spark, base_dir)
 
 
+def publish(spark: SparkSession, base_dir: str, rows: DataFrame, file: str) -> DataFrame:
+    """Write a report as its CSV file in the archive's output folder and return its rows, worked out once."""
+    stage = run_folder(spark, "report")
+    rows.write.parquet(stage)
+    rows = spark.read.parquet(stage)
+    sink_report_csv(rows, f"{output_folder(spark, base_dir)}/{file}")
+    return rows
+
+
 def _job(name: str):
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
-        return report(_prepared(spark, base_dir), SPECS[name])
+        return publish(spark, base_dir, report(_prepared(spark, base_dir), SPECS[name]), SPECS[name].file)
 
     run.__name__ = name
-    run.__doc__ = f"The {SPECS[name].variable!r} trend report over the prepared respondents."
+    run.__doc__ = f"The {SPECS[name].variable!r} trend report over the prepared respondents, also written as a CSV file."
     return run
 
 
@@ -283,4 +294,5 @@ def report_total_12th(spark: SparkSession, base_dir: str) -> DataFrame:
     """The overall agreement report for the 12th-grade survey."""
     from wavelens.plans.load import prepared_respondents
 
-    return report(prepared_respondents(spark, base_dir, survey="12th"), SPECS["report_total"])
+    rows = report(prepared_respondents(spark, base_dir, survey="12th"), SPECS["report_total"])
+    return publish(spark, base_dir, rows, "gender-total-12th.csv")

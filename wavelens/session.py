@@ -8,6 +8,7 @@ local mode does the library create a private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -81,6 +82,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, archive: str) -> str:
+    """The folder for an archive's finished files; the same at every run, so that they replace earlier ones."""
+    name = hashlib.sha256(archive.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/output-{name}"
+
+
 @contextmanager
 def small_job(spark: SparkSession):
     """Run a job over small, fixed-size metadata with settings fit for a few thousand rows.

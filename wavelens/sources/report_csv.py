@@ -7,13 +7,14 @@ category ``'NA'`` is written as the text ``NA`` and a NULL as an empty
 field, and reading back never maps ``NA`` to NULL.  Doubles keep their
 shortest round-trip text (up to 17 significant digits).
 
-Spark's file commit protocol moves the part file into the output folder only
-when the job succeeds, so a failed run leaves no half-written file under the
-final name; ``mode('overwrite')`` replaces the earlier file on a rerun.
+The part file is written to a folder of its own and takes the final name, in
+place of an earlier file, only once it is complete.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,16 +27,19 @@ _CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": '""', "encoding
 
 
 def sink_report_csv(report: DataFrame, path: str) -> None:
-    """Write ``report`` as one CSV file under ``path`` in published order, replacing it."""
+    """Write ``report`` as the CSV file ``path`` in published order, replacing an earlier file."""
     cols = [c.split(" ")[0] for c in REPORT_SCHEMA.split(", ")]
-    (
-        report.select(*cols)
-        .repartition(1)
-        .sortWithinPartitions(*REPORT_ORDER)
-        .write.mode("overwrite")
-        .options(**_CSV_OPTIONS)
-        .csv(path)
-    )
+    parts = f"{path}.{uuid.uuid4().hex[:12]}.parts"
+    report.select(*cols).repartition(1).sortWithinPartitions(*REPORT_ORDER).write.options(**_CSV_OPTIONS).csv(parts)
+    spark = report.sparkSession
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    folder = hadoop.Path(parts)
+    files = folder.getFileSystem(conf)
+    written, target = files.globStatus(hadoop.Path(folder, "part-*"))[0].getPath(), files.makeQualified(hadoop.Path(path))
+    replace = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    replace[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(written, target, replace)
+    files.delete(folder, True)
 
 
 def scan_report_csv(spark: SparkSession, path: str) -> DataFrame:

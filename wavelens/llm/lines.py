@@ -47,7 +47,7 @@ def remove_repeated_lines(
     text count as one document and are treated alike.
     """
     key = F.unhex(F.md5(F.concat_ws(":", F.col(id_column).cast("string"), F.col(text)).cast("binary")))
-    own = docs.select(F.struct(*docs.columns).alias("row"), key.alias("doc"), F.col(id_column).alias("id"), F.col(text).alias("text"))
+    own = docs.select(F.struct(F.lit(0).alias("_"), *(x for x in docs.columns if x != text)).alias("row"), key.alias("doc"), F.col(id_column).alias("id"), F.col(text).alias("text"))
 
     def saved(rows: DataFrame, name: str) -> DataFrame:
         folder = run_folder(spark, name)

@@ -38,8 +38,7 @@ def test_t_quantile_exact_values():
     assert t_quantile(0.975, 30) == pytest.approx(2.042272456301238, rel=1e-13)
     # Far out, the quantile approaches z + g1/df (first Cornish-Fisher term).
     assert t_quantile(0.975, 10**6) == pytest.approx(1.9599639845400536 + 2.3722712302985607e-6, abs=1e-11)
-    # The exact inversion and the series agree where they meet.
-    assert t_quantile(0.975, 4999) == pytest.approx(t_quantile(0.975, 5000), abs=1e-7)
+    assert t_quantile(0.975, 1000) == pytest.approx(1.9623390808264078, rel=1e-12)
     assert t_quantile(0.975, 0) is None
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# Largest magnitude a 32-bit integer column can hold.
-_INT_LIMIT = 2147483647.0
+# The values a 32-bit integer column can hold.
+_INT_RANGE = (-2147483648.0, 2147483647.0)
 
 
 def col(c: Column | str) -> Column:
@@ -36,7 +36,7 @@ def is_whole(c: Column | str) -> Column:
     """True for a finite whole number that fits a 32-bit integer; false for NULL/NaN."""
     v = col(c)
     return F.coalesce(
-        ~F.isnan(v) & (v == F.floor(v)) & (F.abs(v) <= F.lit(_INT_LIMIT)), F.lit(False)
+        ~F.isnan(v) & (v == F.floor(v)) & v.between(*_INT_RANGE), F.lit(False)
     )
 
 

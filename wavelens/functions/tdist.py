@@ -1,17 +1,14 @@
 """Student t quantiles for confidence intervals.
 
 Spark has no t distribution, so the two-sided multiplier is found by
-inverting the exact distribution function.  For integer degrees of freedom
-the function has a finite closed form (Abramowitz and Stegun 26.7.3 and
-26.7.4): with theta = atan(t / sqrt(df)),
+inverting the distribution function.  With t = sqrt(df) * tan(theta),
 
-* odd df:  P(|T| <= t) = (2 / pi) * (theta + sin(theta) * S_odd(cos theta))
-* even df: P(|T| <= t) = sin(theta) * S_even(cos theta)
+    P(0 < T < t) = G / sqrt(pi) * integral of cos(u)^(df - 1) for u from 0 to theta,
+    G = gamma((df + 1) / 2) / gamma(df / 2).
 
-where the sums run over powers of cos(theta) up to df - 2.  The inversion
-bisects on theta to full double precision.  For very large df the finite
-sum is long, and the Cornish-Fisher series (26.7.5), whose error is far below
-double precision there, is used instead.
+The integral is concave in theta, so Newton steps that start at zero climb to
+the answer without passing it, and the integrand stays smooth all the way,
+whatever the degrees of freedom.
 
 The quantile is needed once per report (one number), so it runs as a Pandas
 UDF on a one-row DataFrame and never touches respondent rows.
@@ -22,6 +19,7 @@ from __future__ import annotations
 import math
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -32,58 +30,16 @@ from pyspark.sql.types import DoubleType
 # code with the UDF, so workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Above this many degrees of freedom the series below is exact in double precision.
-_SERIES_FROM = 5000
-
-
-def _two_sided_mass(theta: float, df: int) -> float:
-    """P(|T| <= tan(theta) * sqrt(df)) for integer df >= 1."""
-    s, c = math.sin(theta), math.cos(theta)
-    c2 = c * c
-    if df % 2 == 1:
-        total, term = 0.0, 1.0
-        if df > 1:
-            # cos + (2/3) cos^3 + (2*4)/(3*5) cos^5 + ... up to cos^(df-2)
-            term = c
-            total = c
-            k = 3
-            while k <= df - 2:
-                term *= c2 * (k - 1) / k
-                total += term
-                k += 2
-            return (2.0 / math.pi) * (theta + s * total)
-        return (2.0 / math.pi) * theta
-    # 1 + (1/2) cos^2 + (1*3)/(2*4) cos^4 + ... up to cos^(df-2)
-    term, total = 1.0, 1.0
-    k = 2
-    while k <= df - 2:
-        term *= c2 * (k - 1) / k
-        total += term
-        k += 2
-    return s * total
-
-
-def _normal_quantile(p: float) -> float:
-    """Inverse standard normal CDF by bisection on erfc (p in (0, 1))."""
-    lo, hi = -40.0, 40.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if 0.5 * math.erfc(-mid / math.sqrt(2.0)) < p:
-            lo = mid
-        else:
-            hi = mid
-    return 0.5 * (lo + hi)
+# Nodes and weights of Gauss-Legendre quadrature on [-1, 1].
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(64)
 
 
-def _series_quantile(p: float, df: float) -> float:
-    """Cornish-Fisher expansion of the t quantile in powers of 1/df (A&S 26.7.5)."""
-    z = _normal_quantile(p)
-    z2 = z * z
-    g1 = (z2 + 1.0) * z / 4.0
-    g2 = ((5.0 * z2 + 16.0) * z2 + 3.0) * z / 96.0
-    g3 = (((3.0 * z2 + 19.0) * z2 + 17.0) * z2 - 15.0) * z / 384.0
-    g4 = ((((79.0 * z2 + 776.0) * z2 + 1482.0) * z2 - 1920.0) * z2 - 945.0) * z / 92160.0
-    return z + g1 / df + g2 / df**2 + g3 / df**3 + g4 / df**4
+def _gamma_ratio(a: float) -> float:
+    """gamma(a + 1/2) / gamma(a): its series at a + 1000, carried down by the recurrence."""
+    k = np.arange(1000)
+    b = a + 1000.0
+    series = 1 - 1 / (8 * b) + 1 / (128 * b**2) + 5 / (1024 * b**3) - 21 / (32768 * b**4)
+    return math.sqrt(b) * series * math.exp(-np.log1p(0.5 / (a + k)).sum())
 
 
 def t_quantile(p: float, df: float | int | None) -> float | None:
@@ -93,20 +49,19 @@ def t_quantile(p: float, df: float | int | None) -> float | None:
     """
     if df is None or (isinstance(df, float) and math.isnan(df)) or df < 1:
         return None
-    n = int(df)
-    if n >= _SERIES_FROM:
-        return _series_quantile(p, float(n))
-    mass = 2.0 * p - 1.0
-    lo, hi = 0.0, math.pi / 2.0
+    n = float(df)
+    scale = _gamma_ratio(n / 2.0) / math.sqrt(math.pi)
+
+    def density(theta):
+        return scale * np.exp((n - 1.0) * 0.5 * np.log1p(-np.sin(theta) ** 2))
+
+    theta = 0.0
     for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if mid in (lo, hi):
+        below = 0.5 * theta * float(np.dot(_WEIGHTS, density(0.5 * theta * (_NODES + 1.0))))
+        step = (p - 0.5 - below) / float(density(theta))
+        theta += step
+        if abs(step) <= 1e-15 * theta:
             break
-        if _two_sided_mass(mid, n) < mass:
-            lo = mid
-        else:
-            hi = mid
-    theta = 0.5 * (lo + hi)
     return math.tan(theta) * math.sqrt(n)
 
 

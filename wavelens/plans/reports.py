@@ -136,8 +136,8 @@ def wide_estimates(rows: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
     )
 
 
-def tidy_reports(rows: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
-    """The tidy rows of several reports from one pass over the respondents.
+def tidy_estimates(rows: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
+    """The tidy rows of several reports with their standard error ``se`` and report-wide ``df``, from one pass.
 
     Each wide row (one per report, year and category) expands into one tidy
     row per question and agreement level its report publishes; the overall
@@ -163,11 +163,17 @@ def tidy_reports(rows: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
                             F.col(f"{name}_low").alias("low"),
                             F.col(name).alias("pct"),
                             F.col(f"{name}_upp").alias("upp"),
+                            F.col(f"{name}_se").alias("se"),
+                            F.col("df"),
                         ),
                     )
                 )
-    long = wide.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
-    return long.select(*REPORT_COLUMNS)
+    return wide.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
+
+
+def tidy_reports(rows: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
+    """The tidy rows of several reports from one pass over the respondents."""
+    return tidy_estimates(rows, specs).select(*REPORT_COLUMNS)
 
 
 def report(rows: DataFrame, spec: ReportSpec) -> DataFrame:

@@ -48,27 +48,16 @@ def test_respondents(archive):
     assert skipped == [(F2, "no weight column")]
 
 
-def test_scan_pushes_path_and_name_filters(archive):
-    from wavelens.plans.load import wanted_cells
-
-    import contextlib
-    import io
-
-    plan = plan_load(archive)
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        wanted_cells(archive, plan).explain("formatted")
-    pushed = [line for line in buf.getvalue().splitlines() if "PushedFilters" in line]
-    assert pushed and "In(path" in pushed[0] and "In(varname" in pushed[0]
-
-
-def test_large_resolution_loads_through_written_table(archive, monkeypatch):
-    from wavelens.plans import load
-
-    expected = sorted(tuple(r) for r in load_respondents(archive, plan_load(archive)).collect())
-    monkeypatch.setattr(load, "MAX_BROADCAST_COLUMNS", 1)
-    plan = plan_load(archive)
-    assert not plan.local and plan.paths is None
-    got = sorted(tuple(r) for r in load_respondents(archive, plan).collect())
-    assert got == expected
-    assert [(r.path, r.reason) for r in plan.skipped.collect()] == [(F2, "no weight column")]
+def test_load_reads_the_extract_once_and_broadcasts_the_small_map(archive):
+    plan = load_respondents(archive, plan_load(archive))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("answers.parquet") == 1
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_load_without_broadcasts_gives_the_same_rows(spark, archive):
+    expected = sorted(map(str, load_respondents(archive, plan_load(archive)).collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(map(str, load_respondents(archive, plan_load(archive)).collect())) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -14,6 +14,8 @@ REPORT_ITEMS = (
 # Design columns every respondent table carries, before the items.
 WEIGHT_SOURCES = ("V5", "ARCHIVE_WT")   # weight column names, in priority order
 BATCH_COLUMN = "V3"                     # administrative batch code
+ID_COLUMN = "V4"                        # respondent id
+ID_SOURCES = ("RESPONDENT_ID", "V6")    # its names, in priority order
 MODE_COLUMN = "TABLET"                  # survey mode, 0 paper / 1 tablet
 
 # Valid answer codes per item, for nonresponse profiles.

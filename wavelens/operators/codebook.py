@@ -10,6 +10,7 @@ and the columns to take from each - drives the scan of the cell extract.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,23 +18,23 @@ from pyspark.sql import functions as F
 from wavelens.functions.codes import ascii_upper, dataset_code, item_column
 
 
-def list_archive(spark: SparkSession, root: str) -> DataFrame:
+def list_archive(spark: SparkSession, root: str, content: bool = False) -> DataFrame:
     """List every file below ``root`` as relative ``path``, ``length`` and ``modified``.
 
-    Uses the ``binaryFile`` source without its ``content`` column, so no file
-    is read - only listed.
+    The ``binaryFile`` source reads a file only for its ``content`` column,
+    which is left out unless asked for.
     """
-    prefix = root.rstrip("/") + "/"
+    prefix = urlsplit(root).path.rstrip("/") + "/"
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select("path", "length", "modificationTime")
     )
     return listing.select(
         F.regexp_replace(F.col("path"), r"^.*?" + _regex_escape(prefix), "").alias("path"),
         F.col("length"),
         F.col("modificationTime").alias("modified"),
+        *(["content"] if content else []),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavelens.functions.codes import integer_text, item_column, path_part, whole_int
-from wavelens.names import BATCH_COLUMN, MODE_COLUMN, WEIGHT_SOURCES
+from wavelens.names import BATCH_COLUMN, ID_COLUMN, ID_SOURCES, MODE_COLUMN, WEIGHT_SOURCES
 
 DESIGN_NAMES = (BATCH_COLUMN, *WEIGHT_SOURCES, MODE_COLUMN)
 
@@ -103,38 +103,12 @@ def harmonize_columns(weighted: DataFrame, firsts: DataFrame, file_columns: Data
     return design.unionByName(items)
 
 
-def read_wave_cells(
-    answers: DataFrame, wanted: DataFrame, paths: Sequence[str] | None = None
-) -> DataFrame:
-    """The latest value of every wanted cell: one row per (path, case_no, varname).
-
-    ``wanted`` holds the (path, name) pairs to take.  When ``paths`` (the
-    files to open) is given, it and the set of wanted names are pushed into
-    the scan as ``IN`` filters, so row groups and partitions of other files
-    are skipped before any row is decoded.  Re-released cells resolve to the
-    row with the latest ``delivered_at``; exact repeats collapse.
-    """
-    pairs = wanted.select("path", F.col("name").alias("varname")).distinct()
-    cells = prune_cells(answers, paths, None)
-    cells = cells.join(F.broadcast(pairs), ["path", "varname"], "left_semi")
-    return cells.groupBy("path", "case_no", "varname").agg(
-        F.max_by("value", "delivered_at").alias("value"), F.max("delivered_at").alias("delivered_at")
-    )
-
-
-def prune_cells(answers: DataFrame, paths: Sequence[str] | None, names: Sequence[str] | None) -> DataFrame:
-    """Cells restricted by scan-level ``IN`` filters on file path and column name."""
-    cond: Column | None = None
-    if paths is not None:
-        cond = F.col("path").isin(sorted(set(paths)))
-    if names is not None:
-        c = F.col("varname").isin(sorted(set(names)))
-        cond = c if cond is None else cond & c
-    return answers if cond is None else answers.filter(cond)
-
-
-def _maybe_broadcast(df: DataFrame, broadcast: bool) -> DataFrame:
-    return F.broadcast(df) if broadcast else df
+def id_columns(weighted: DataFrame, file_columns: DataFrame) -> DataFrame:
+    """Per usable file with a respondent id: the rename of its id column, whichever of its names the file uses."""
+    names = header_names(file_columns).filter(F.col("name").isin(list(ID_SOURCES)))
+    rank = F.array_position(F.array(*[F.lit(n) for n in ID_SOURCES]), F.col("name"))
+    first = names.groupBy("path").agg(F.min_by("name", rank).alias("source"))
+    return first.join(weighted, "path").withColumn("target", F.lit(ID_COLUMN))
 
 
 def _slotted(renames: DataFrame, targets: Sequence[str]) -> DataFrame:
@@ -152,7 +126,6 @@ def respondent_rows(
     renames: DataFrame,
     files: DataFrame,
     targets: Sequence[str],
-    broadcast_maps: bool = True,
 ) -> DataFrame:
     """Fold the cells of the taken columns into one wide row per (path, case_no).
 
@@ -162,16 +135,16 @@ def respondent_rows(
     the cell with the latest ``delivered_at`` (``max_by`` ignores rows of
     other targets, whose ordering is NULL).  The partial aggregation before
     the shuffle collapses a respondent's cells inside each task.
-    ``broadcast_maps`` marks the two metadata tables for broadcast; leave it
-    off when they are too large for every executor to hold.
+    The two metadata tables are left to the planner, which broadcasts them
+    when their measured size is small.
     """
-    mapped = cells.join(_maybe_broadcast(_slotted(renames, targets), broadcast_maps), ["path", "varname"], "inner")
+    mapped = cells.join(_slotted(renames, targets), ["path", "varname"], "inner")
     aggs = [
         F.max_by("value", F.when(F.col("_slot") == F.lit(i), F.col("delivered_at"))).alias(t)
         for i, t in enumerate(targets, start=1)
     ]
     wide = mapped.groupBy("path", "case_no").agg(*aggs)
-    return wide.join(_maybe_broadcast(files.select("path", "year"), broadcast_maps), "path", "inner")
+    return wide.join(files.select("path", "year"), "path", "inner")
 
 
 def finish_respondents(wide: DataFrame, item_targets: Sequence[str]) -> DataFrame:
@@ -183,6 +156,7 @@ def finish_respondents(wide: DataFrame, item_targets: Sequence[str]) -> DataFram
         path_part("path", 3).alias("dataset"),
         F.col("year").cast("int").alias("year"),
         integer_text(BATCH_COLUMN).alias("V3"),
+        *([integer_text(ID_COLUMN).cast("long").alias(ID_COLUMN)] if ID_COLUMN in wide.columns else []),
         F.col("weight").cast("double").alias("weight"),
         whole_int(MODE_COLUMN).alias("TABLET"),
         *[whole_int(t).alias(t) for t in item_targets],
@@ -192,7 +166,7 @@ def finish_respondents(wide: DataFrame, item_targets: Sequence[str]) -> DataFram
 def tag_provenance(cells: DataFrame, files: DataFrame) -> DataFrame:
     """Study, dataset and year stamped on each respondent seen in the cells."""
     resp = cells.select("path", "case_no").distinct()
-    return resp.join(F.broadcast(files.select("path", "year")), "path", "inner").select(
+    return resp.join(files.select("path", "year"), "path", "inner").select(
         "path", "case_no", path_part("path", 2).alias("study"), path_part("path", 3).alias("dataset"), "year"
     )
 
@@ -211,7 +185,6 @@ def respondent_updates(
     renames: DataFrame,
     files: DataFrame,
     targets: Sequence[str],
-    broadcast_maps: bool = True,
 ) -> DataFrame:
     """Per respondent and target, the latest cell as ``struct(delivered_at, value)``; NULL when no cell.
 
@@ -220,8 +193,8 @@ def respondent_updates(
     needs to tell "set to NULL" from "unchanged".  ``max`` over the struct
     orders by delivery time first; rows tied on it are exact copies.
     """
-    mapped = cells.join(_maybe_broadcast(_slotted(renames, targets), broadcast_maps), ["path", "varname"], "inner")
+    mapped = cells.join(_slotted(renames, targets), ["path", "varname"], "inner")
     cell = F.struct(F.col("delivered_at").alias("at"), F.col("value").alias("v"))
     aggs = [F.max(F.when(F.col("_slot") == F.lit(i), cell)).alias(t) for i, t in enumerate(targets, start=1)]
     wide = mapped.groupBy("path", "case_no").agg(*aggs)
-    return wide.join(_maybe_broadcast(files.select("path", "year"), broadcast_maps), "path", "inner")
+    return wide.join(files.select("path", "year"), "path", "inner")

@@ -1,13 +1,10 @@
 """Loading: item numbers in, one harmonised row per respondent out.
 
 ``plan_load`` resolves the wanted items through the codebook and catalogue
-to the files to open and the columns to take from each.  Those metadata
-tables have a fixed size (they grow with the number of files in the archive,
-not with respondents), so the resolved column map is small; it is collected
-once to push ``IN`` filters on file path and column name into the scan of
-the cell extract, and broadcast to pair each cell with its target column.
-The extract itself - the table that grows - is read once, filtered at the
-scan, and folded into respondents by one hash aggregation.
+to the files to open and the columns to take from each, and writes that
+column map as a table.  The cell extract - the table that grows - is then read
+once, joined to the map and folded into respondents by one hash aggregation.
+The planner knows the map's size from its files and broadcasts it when small.
 """
 
 from __future__ import annotations
@@ -20,50 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelens.functions.recode import derived_columns
-from wavelens.names import BATCH_COLUMN, MODE_COLUMN, REPORT_ITEMS, item_columns
+from wavelens.names import BATCH_COLUMN, ID_COLUMN, MODE_COLUMN, REPORT_ITEMS, item_columns
 from wavelens.operators.codebook import resolved_mappings
 from wavelens.operators.harmonize import (
     finish_respondents,
     harmonize_columns,
-    prune_cells,
+    id_columns,
     require_weight,
     respondent_rows,
     select_any_of,
     skipped_files,
 )
-from wavelens.session import run_folder, small_job
+from wavelens.session import output_folder, run_folder, small_job
 from wavelens.sources.tables import Archive
 
-# Largest column map collected to the driver and broadcast to the cell scan.
-# The map is bounded by the archive's header table (one row per file column);
-# beyond this size it is written to a table instead, the scan gets no IN
-# filters and the cells pair with their targets through a shuffled join.
-MAX_BROADCAST_COLUMNS = 2_000_000
-
-
 @dataclass
 class LoadPlan:
-    """Resolved metadata of one load: what to read and how to name it.
-
-    When the resolution is small (``local``), ``weighted``, ``skipped`` and
-    ``colmap`` are local tables built from the collected rows, later plans
-    broadcast them, and ``paths``/``names`` feed ``IN`` filters to the scan.
-    Otherwise they are read back from a written table, ``paths``/``names``
-    are ``None`` and joins against them shuffle.
-    """
+    """Resolved metadata of one load: what to read and how to name it."""
 
     survey: str
     items: tuple[str, ...]
     weighted: DataFrame    # path, year, weight_column
     skipped: DataFrame     # path, year, reason
     colmap: DataFrame      # path, source, target (NULL target: read, feeds nothing)
-    paths: list[str] | None
-    names: list[str] | None
-    local: bool = True
-
-    def hint(self, df: DataFrame) -> DataFrame:
-        """``df`` marked for broadcast when the resolution is small, unchanged otherwise."""
-        return F.broadcast(df) if self.local else df
+    with_id: bool = False
 
     @property
     def item_targets(self) -> list[str]:
@@ -71,10 +48,10 @@ class LoadPlan:
 
     @property
     def targets(self) -> list[str]:
-        return [BATCH_COLUMN, "weight", MODE_COLUMN, *self.item_targets]
+        return [BATCH_COLUMN, *([ID_COLUMN] if self.with_id else []), "weight", MODE_COLUMN, *self.item_targets]
 
 
-def resolve_columns(archive: Archive, survey: str, items: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def resolve_columns(archive: Archive, survey: str, items: Sequence[str], with_id: bool = False) -> tuple[DataFrame, DataFrame]:
     """Lazy resolution: (column map with file year and weight column, skipped files)."""
     files, firsts, _ = resolved_mappings(archive.codebook, archive.waves, archive.data_files, survey, items)
     fc = archive.file_columns
@@ -86,54 +63,25 @@ def resolve_columns(archive: Archive, survey: str, items: Sequence[str]) -> tupl
         .join(weighted, "path", "inner")
         .select("path", F.col("name").alias("source"), "target", "year", "weight_column")
     )
+    if with_id:
+        colmap = colmap.unionByName(id_columns(weighted, fc))
     return colmap, skipped_files(files, fc)
 
 
-_COLMAP_SCHEMA = "path string, source string, target string, year int, weight_column string"
-_SKIPPED_SCHEMA = "path string, year int, reason string"
-
-
-def plan_load(archive: Archive, survey: str = "8th", items: Sequence[str] = REPORT_ITEMS) -> LoadPlan:
-    """Resolve items to files and columns.
+def plan_load(
+    archive: Archive, survey: str = "8th", items: Sequence[str] = REPORT_ITEMS, with_id: bool = False
+) -> LoadPlan:
+    """Resolve items to files and columns, once: the result is written under the checkpoint folder and read back.
 
-    Runs the metadata joins once.  Their result is bounded by the archive's
-    header table (one row per column of each data file), not by respondents;
-    up to ``MAX_BROADCAST_COLUMNS`` rows it is collected so the scan of the
-    extract gets ``IN`` filters and the joins broadcast it.  A larger
-    resolution is written to a table under the checkpoint folder and read
-    back, and the load pairs cells with it through shuffled joins.
+    ``with_id`` also takes the respondent id, where a file has one.
     """
     spark = archive.spark
     items = tuple(items)
-    colmap, skipped = resolve_columns(archive, survey, items)
-    with small_job(spark):
-        rows = colmap.limit(MAX_BROADCAST_COLUMNS + 1).collect()
-    if len(rows) > MAX_BROADCAST_COLUMNS:
-        return _written_plan(spark, survey, items, colmap, skipped)
-    with small_job(spark):
-        skipped_rows = skipped.collect()
-    local_map = spark.createDataFrame([tuple(r) for r in rows], _COLMAP_SCHEMA)
-    weight_rows = sorted({(r["path"], r["year"], r["weight_column"]) for r in rows})
-    weighted = spark.createDataFrame(weight_rows, "path string, year int, weight_column string")
-    skipped_local = spark.createDataFrame([tuple(r) for r in skipped_rows], _SKIPPED_SCHEMA)
-    return LoadPlan(
-        survey=survey,
-        items=items,
-        weighted=weighted,
-        skipped=skipped_local,
-        colmap=local_map.select("path", "source", "target"),
-        paths=sorted({r["path"] for r in rows}),
-        names=sorted({r["source"] for r in rows}),
-    )
-
-
-def _written_plan(
-    spark: SparkSession, survey: str, items: tuple[str, ...], colmap: DataFrame, skipped: DataFrame
-) -> LoadPlan:
-    """A resolution too large for the driver, written once and read back."""
+    colmap, skipped = resolve_columns(archive, survey, items, with_id)
     out = run_folder(spark, f"load_plan_{survey}")
-    colmap.write.parquet(f"{out}/colmap")
-    skipped.write.parquet(f"{out}/skipped")
+    with small_job(spark):
+        colmap.write.parquet(f"{out}/colmap")
+        skipped.write.parquet(f"{out}/skipped")
     written = spark.read.parquet(f"{out}/colmap")
     return LoadPlan(
         survey=survey,
@@ -141,22 +89,19 @@ def _written_plan(
         weighted=written.select("path", "year", "weight_column").distinct(),
         skipped=spark.read.parquet(f"{out}/skipped"),
         colmap=written.select("path", "source", "target"),
-        paths=None,
-        names=None,
-        local=False,
+        with_id=with_id,
     )
 
 
 def wanted_cells(archive: Archive, plan: LoadPlan) -> DataFrame:
-    """Extract rows of the taken columns of the usable files, pruned at the scan."""
-    return prune_cells(archive.answers, plan.paths, plan.names)
+    """Extract rows of the taken columns of the usable files."""
+    wanted = plan.colmap.select("path", F.col("source").alias("varname"))
+    return archive.answers.join(wanted, ["path", "varname"], "left_semi")
 
 
 def load_respondents(archive: Archive, plan: LoadPlan) -> DataFrame:
     """The harmonised respondent table of a resolved load (lazy)."""
-    wide = respondent_rows(
-        wanted_cells(archive, plan), plan.colmap, plan.weighted, plan.targets, broadcast_maps=plan.local
-    )
+    wide = respondent_rows(archive.answers, plan.colmap, plan.weighted, plan.targets)
     return finish_respondents(wide, plan.item_targets)
 
 
@@ -184,19 +129,27 @@ def stage_respondents(
     survey: str = "8th",
     items: Sequence[str] = REPORT_ITEMS,
     recode: bool = True,
+    with_id: bool = False,
+    damaged: DataFrame | None = None,
 ) -> DataFrame:
     """Write the respondent table (partitioned by year) and its skipped files, then read it back.
 
     The write replaces any earlier table in ``out_dir``.  Reading the written
     table back cuts the lineage: later reports scan compact Parquet and prune
-    years by partition instead of re-running the load.
+    years by partition instead of re-running the load.  ``damaged`` lists
+    files (``path``, ``reason``) whose reason for being skipped is known.
     """
-    plan = plan_load(archive, survey, items)
+    plan = plan_load(archive, survey, items, with_id)
     table = load_respondents(archive, plan)
     if recode:
         table = add_derived(table)
-    table.write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/respondents")
-    plan.skipped.write.mode("overwrite").parquet(f"{out_dir}/skipped_files")
+    # A rebalanced year goes to few tasks, so it becomes few files; a large one is split.
+    table.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/respondents")
+    skipped = plan.skipped
+    if damaged is not None:
+        known = damaged.select("path", F.col("reason").alias("_known"))
+        skipped = skipped.join(known, "path", "left").select("path", "year", F.coalesce("_known", "reason").alias("reason"))
+    skipped.write.mode("overwrite").parquet(f"{out_dir}/skipped_files")
     return read_staged(archive.spark, out_dir, table.columns)
 
 
@@ -253,7 +206,7 @@ def forget_prepared() -> None:
 def load_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Respondents of the 8th-grade survey for the report items, staged and read back."""
     archive = Archive(spark, base_dir)
-    return stage_respondents(archive, run_folder(spark, "load_items"), recode=False)
+    return stage_respondents(archive, f"{output_folder(spark, base_dir)}/items", recode=False)
 
 
 def respondents_recoded(spark: SparkSession, base_dir: str) -> DataFrame:

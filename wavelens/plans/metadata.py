@@ -126,9 +126,7 @@ def read_wave_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
     a = _archive(spark, base_dir)
     plan = plan_load(a)
-    cells = wanted_cells(a, plan).join(
-        plan.hint(plan.colmap.select("path", F.col("source").alias("varname"))), ["path", "varname"], "left_semi"
-    )
+    cells = wanted_cells(a, plan)
     return cells.groupBy("path", "case_no", "varname").agg(
         F.max_by("value", "delivered_at").alias("value"), F.max("delivered_at").alias("delivered_at")
     )
@@ -140,7 +138,5 @@ def tag_provenance(spark: SparkSession, base_dir: str) -> DataFrame:
 
     a = _archive(spark, base_dir)
     plan = plan_load(a)
-    cells = wanted_cells(a, plan).join(
-        plan.hint(plan.colmap.select("path", F.col("source").alias("varname"))), ["path", "varname"], "left_semi"
-    )
+    cells = wanted_cells(a, plan)
     return hz.tag_provenance(cells, plan.weighted)

@@ -96,8 +96,12 @@ SCHEMAS = {
     "file_columns": FILE_COLUMNS_SCHEMA,
     "answers": ANSWERS_SCHEMA,
     "display_text": DISPLAY_TEXT_SCHEMA,
+    "unreadable": StructType([StructField("path", StringType()), StructField("reason", StringType())]),
 }
 
+# Fields may hold quotes, line ends and outer spaces; an empty field is null, a quoted empty one is empty text.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one archive table and cast it to its declared schema."""
@@ -165,7 +169,7 @@ def read_wave_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
             StructField("survey", StringType()),
         ]
     )
-    return spark.read.csv(path, header=True, schema=schema, enforceSchema=True)
+    return spark.read.csv(path, header=True, schema=schema, enforceSchema=True, **CSV_OPTIONS)
 
 
 def read_codebook_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -174,7 +178,8 @@ def read_codebook_csv(spark: SparkSession, path: str) -> DataFrame:
     Every column is read as a string so that item numbers keep their leading
     zeros; ``form`` is cast to an integer and the line order becomes ``seq``.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False)
+    # With multiLine one task reads the file, so the ids follow its lines.
+    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, **CSV_OPTIONS)
     return raw.select(
         F.monotonically_increasing_id().alias("seq"),
         F.col("ds").alias("study"),

@@ -73,14 +73,15 @@ def skipped_files(files: DataFrame, file_columns: DataFrame) -> DataFrame:
 
 
 def harmonize_columns(weighted: DataFrame, firsts: DataFrame, file_columns: DataFrame) -> DataFrame:
-    """Per usable file, the rename of each taken header column to its canonical name.
+    """Per usable file, the rename of each header column that has a canonical name.
 
-    Design columns keep their names, the weight column becomes ``weight``,
-    and each mapped variable present in the header becomes ``IRN_<item>``;
-    when two variables of a file map to the same item only the one with the
-    lower ``seq`` is renamed.  Every source and every target is unique per file.
+    Design columns keep their names, the weight column becomes ``weight``, the
+    respondent id ``V4``, and each other mapped variable present in the header
+    ``IRN_<item>``; when two variables of a file map to the same item only the
+    one with the lower ``seq`` is renamed.  Every source and every target is
+    unique per file.
     """
-    header = header_names(file_columns)
+    header = header_names(file_columns).withColumnRenamed("name", "source")
     design = weighted.select(
         "path",
         F.explode(
@@ -91,12 +92,14 @@ def harmonize_columns(weighted: DataFrame, firsts: DataFrame, file_columns: Data
             )
         ).alias("_r"),
     ).select("path", "_r.source", "_r.target")
-    design = design.join(header.withColumnRenamed("name", "source"), ["path", "source"], "left_semi")
+    design = design.join(header, ["path", "source"], "left_semi").unionByName(
+        id_columns(weighted, file_columns).select("path", "source", "target")
+    )
     items = (
         firsts.join(weighted.select("path"), "path", "left_semi")
-        .filter(~F.col("varname").isin(list(DESIGN_NAMES)))
-        .join(header.withColumnRenamed("name", "varname"), ["path", "varname"], "left_semi")
         .select("path", F.col("varname").alias("source"), item_column("irn").alias("target"), "seq")
+        .join(header, ["path", "source"], "left_semi")
+        .join(design.select("path", "source"), ["path", "source"], "left_anti")
     )
     best = items.groupBy("path", "target").agg(F.min(F.struct("seq", "source")).alias("_b"))
     items = best.select("path", F.col("_b.source").alias("source"), "target")

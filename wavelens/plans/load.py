@@ -28,7 +28,7 @@ from wavelens.operators.harmonize import (
     select_any_of,
     skipped_files,
 )
-from wavelens.session import output_folder, run_folder, small_job
+from wavelens.session import metadata_session, output_folder, run_folder
 from wavelens.sources.tables import Archive
 
 @dataclass
@@ -64,7 +64,7 @@ def resolve_columns(archive: Archive, survey: str, items: Sequence[str], with_id
         .select("path", F.col("name").alias("source"), "target", "year", "weight_column")
     )
     if with_id:
-        colmap = colmap.unionByName(id_columns(weighted, fc))
+        colmap = colmap.unionByName(id_columns(weighted, fc)).distinct()
     return colmap, skipped_files(files, fc)
 
 
@@ -77,11 +77,10 @@ def plan_load(
     """
     spark = archive.spark
     items = tuple(items)
-    colmap, skipped = resolve_columns(archive, survey, items, with_id)
+    colmap, skipped = resolve_columns(Archive(metadata_session(spark), archive.base_dir), survey, items, with_id)
     out = run_folder(spark, f"load_plan_{survey}")
-    with small_job(spark):
-        colmap.write.parquet(f"{out}/colmap")
-        skipped.write.parquet(f"{out}/skipped")
+    colmap.write.parquet(f"{out}/colmap")
+    skipped.write.parquet(f"{out}/skipped")
     written = spark.read.parquet(f"{out}/colmap")
     return LoadPlan(
         survey=survey,

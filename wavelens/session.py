@@ -12,7 +12,6 @@ import hashlib
 import os
 import tempfile
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -88,28 +87,17 @@ def output_folder(spark: SparkSession, archive: str) -> str:
     return f"{checkpoint_root(spark)}/output-{name}"
 
 
-@contextmanager
-def small_job(spark: SparkSession):
-    """Run a job over small, fixed-size metadata with settings fit for a few thousand rows.
+def metadata_session(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster with settings fit for tables of a few thousand rows.
 
     Adaptive execution plans a query stage by stage, whole-stage code
     generation compiles every stage, and many shuffle partitions mean many
     tiny tasks; for metadata tables these fixed costs dominate the work.  The
-    previous settings are restored afterwards.
+    caller's session keeps its own settings.
     """
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.codegen.wholeStage": "false",
-        "spark.sql.shuffle.partitions": "1",
-    }
-    before = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        yield spark
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    small = spark.newSession()
+    small.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    small.conf.set("spark.sql.adaptive.enabled", "false")
+    small.conf.set("spark.sql.codegen.wholeStage", "false")
+    small.conf.set("spark.sql.shuffle.partitions", "1")
+    return small

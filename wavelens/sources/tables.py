@@ -103,19 +103,24 @@ SCHEMAS = {
 CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one archive table and cast it to its declared schema."""
-    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base_dir: str, name: str, path: str | None = None) -> DataFrame:
+    """Read one archive table, from ``path`` if given, and cast it to its declared schema."""
+    df = spark.read.parquet(path or f"{base_dir.rstrip('/')}/{name}.parquet")
     schema = SCHEMAS[name]
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 @dataclass(frozen=True)
 class Archive:
-    """Lazy handles on the tables of one archive folder."""
+    """Lazy handles on the tables of one archive folder.
+
+    ``cells`` names another table to read the extract from, such as the clean
+    cells that a validation wrote.
+    """
 
     spark: SparkSession
     base_dir: str
+    cells: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -138,7 +143,7 @@ class Archive:
 
     @property
     def answers(self) -> DataFrame:
-        return self.table("answers")
+        return read_table(self.spark, self.base_dir, "answers", self.cells)
 
     @property
     def display_text(self) -> DataFrame:

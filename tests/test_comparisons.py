@@ -8,9 +8,9 @@ import pytest
 
 from wavelens.functions.codes import whole_int
 from wavelens.functions.tdist import t_quantile
-from wavelens.operators.quality import release_revisions
+from wavelens.operators.quality import effective_sample, release_revisions
 from wavelens.plans.adjusted import DIMENSIONS, adjusted_shares
-from wavelens.plans.comparisons import change_since, gender_gaps
+from wavelens.plans.comparisons import change_parts, change_since, gender_gaps
 
 GAP_SCHEMA = "year int, weight double, IRN_00030 int, IRN_07950 int, IRN_07930 int"
 
@@ -91,6 +91,25 @@ def test_adjusted_shares_match_a_plain_fit(spark):
         assert got["eqpay", DIMENSIONS[j - 5], v].adjusted_pct == 1.0
 
 
+def test_change_within_groups_and_by_their_size(spark):
+    others = ["NA"] * (len(DIMENSIONS) - 1)
+    # Year, category of the first dimension, weight, answer: 'a' keeps its share of agreement but grows; 'c' is new.
+    cells = [(2018, "a", 1.0, 5), (2018, "a", 1.0, 1), (2018, "b", 2.0, 1), (2019, "a", 9.0, 5),
+             (2020, "a", 2.0, 5), (2020, "a", 2.0, 1), (2020, "b", 2.0, 5), (2020, "c", 2.0, 5), (2020, "NA", 9.0, 5), (None, "a", 9.0, 5)]
+    rows = [(year, w, 1, code, None, value, *others) for year, value, w, code in cells] + [(2020, 5.0, 2, 5, 5, "b", *others)]
+    df = spark.createDataFrame(rows, GAP_SCHEMA + "".join(f", {d} string" for d in DIMENSIONS))
+    (r,) = change_parts(df).collect()
+    assert (r.question, r.from_year, r.to_year, r.pct_from, r.pct_to, r.change) == ("jobop", 2018, 2020, 0.25, 0.75, 0.5)
+    # a: 1/2 to 1/2 of the weight; b: 1/2 to 1/4, agreement 0 to 1; c: 0 to 1/4, agreement 1.
+    assert (r.within, r.composition) == pytest.approx((0.375, 0.125))
+
+
+def test_effective_sample(spark):
+    rows = [(2018, 1.0), (2018, 1.0), (2018, 2.0), (2018, 0.0), (2018, None), (None, 3.0)]
+    got = {r.year: tuple(r)[1:] for r in effective_sample(spark.createDataFrame(rows, "year int, weight double")).collect()}
+    assert got == {2018: pytest.approx((3, 16 / 6, 18 / 16, 0.5)), None: pytest.approx((1, 1, 1, 1))}
+
+
 def test_release_revisions(spark):
     t1, t2, t3 = (dt.datetime(2015, m, 1) for m in (1, 2, 3))
     rows = [("f", 1, "A", 1.0, t1), ("f", 1, "A", 9.0, t2), ("f", 1, "A", 3.0, t3), ("f", 2, "A", None, t1), ("f", 2, "A", 2.0, t2),

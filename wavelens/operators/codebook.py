@@ -93,9 +93,9 @@ def join_codebook_waves(codebook: DataFrame, waves: DataFrame) -> DataFrame:
     """Date every codebook row with its catalogue year and survey.
 
     A left join: codebook rows without a catalogue entry keep NULL year and
-    survey.  The catalogue is a fixed-size table, so it is broadcast.
+    survey.
     """
-    return codebook.join(F.broadcast(unique_waves(waves)), ["study", "form"], "left").select(
+    return codebook.join(unique_waves(waves), ["study", "form"], "left").select(
         "seq", "study", "form", "varname", "irn", "vardesc", "year", "survey"
     )
 

@@ -1,4 +1,4 @@
-"""Comparisons between groups and years: the gender gap, and change since the charts' anchor years."""
+"""Comparisons between groups and years: the gender gap, change since the charts' anchor years, and what change comes from."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelens.functions.codes import in_codes, in_range
+from wavelens.functions.recode import NA
 from wavelens.functions.tdist import t975
 from wavelens.names import DOMAIN_ITEM, QUESTIONS
 from wavelens.operators.estimate import Measure, ratio_estimates
 from wavelens.operators.series import ANCHOR_YEARS
 from wavelens.plans.load import prepared_respondents
-from wavelens.plans.reports import REPORTS, TOP_BOX, TOP_TWO_BOX, tidy_estimates
+from wavelens.plans.reports import DIMENSION_REPORTS, REPORTS, TOP_BOX, TOP_TWO_BOX, domain, tidy_estimates
 
 SERIES = ["variable", "value", "question"]
 
@@ -73,6 +74,48 @@ def change_since(estimates: DataFrame, anchors: tuple[int, ...] = ANCHOR_YEARS)
     return out.withColumn("direction", direction)
 
 
+def change_parts(respondents: DataFrame) -> DataFrame:
+    """Per dimension and question: the change of boys' agreement, parted by what it comes from.
+
+    Agreement can rise because boys of the same circumstances agree more
+    (``within``), or because circumstances that go with agreement became more
+    common (``composition``); the two add up to ``change``.  Compared are the
+    first and the last year in which the dimension is known, among respondents
+    who gave their category and a valid answer.  A category that only one of
+    the years has counts as composition.  A dimension known in one year only has no row.
+    """
+    weight = F.coalesce("weight", F.raise_error(F.lit("design has respondents with a NULL weight")).cast("double"))
+    dimensions = F.array(*[F.struct(F.lit(s.variable).alias("variable"), F.col(s.dimension).alias("value")) for s in DIMENSION_REPORTS])
+    questions = F.array(*[F.struct(F.lit(q).alias("question"), F.col(item).alias("code")) for q, item in QUESTIONS])
+    rows = respondents.filter(domain() & F.col("year").isNotNull()).select("year", weight.alias("w"), dimensions.alias("d"), questions.alias("q"))
+    rows = rows.select("year", "w", "q", F.inline("d")).filter(F.col("value") != NA).select("year", "w", "variable", "value", F.inline("q"))
+    cells = rows.filter(in_range("code", 1, 5)).groupBy("variable", "question", "year", "value").agg(
+        F.sum("w").alias("w"), F.sum(F.when(F.col("code") == 5, F.col("w")).otherwise(0.0)).alias("agree")
+    )
+    years = cells.filter("w > 0").groupBy("variable", "question", "year").agg(
+        F.sum("w").alias("total"), F.map_from_entries(F.collect_list(F.struct("value", F.struct("w", "agree")))).alias("cells")
+    )
+    # A row per dimension, question and year by now, each with its few categories.
+    ends = years.groupBy("variable", "question").agg(
+        F.min_by(F.struct("year", "total", "cells"), "year").alias("a"), F.max_by(F.struct("year", "total", "cells"), "year").alias("b")
+    ).filter("a.year < b.year")
+    value = F.explode(F.array_union(F.map_keys("a.cells"), F.map_keys("b.cells"))).alias("value")
+    pairs = ends.select("variable", "question", "a", "b", value)
+    one, two = F.col("a.cells")[F.col("value")], F.col("b.cells")[F.col("value")]
+    parts = pairs.select(
+        "variable", "question", F.col("a.year").alias("from_year"), F.col("b.year").alias("to_year"),
+        F.coalesce(one["w"] / F.col("a.total"), F.lit(0.0)).alias("size_a"), F.coalesce(two["w"] / F.col("b.total"), F.lit(0.0)).alias("size_b"),
+        F.coalesce(one["agree"] / one["w"], two["agree"] / two["w"]).alias("pct_a"), F.coalesce(two["agree"] / two["w"], one["agree"] / one["w"]).alias("pct_b"),
+    )
+    summed = parts.groupBy("variable", "question", "from_year", "to_year").agg(
+        F.sum(F.expr("size_a * pct_a")).alias("pct_from"),
+        F.sum(F.expr("size_b * pct_b")).alias("pct_to"),
+        F.sum(F.expr("(pct_b - pct_a) * (size_a + size_b) / 2")).alias("within"),
+        F.sum(F.expr("(size_b - size_a) * (pct_a + pct_b) / 2")).alias("composition"),
+    )
+    return summed.select("variable", "question", "from_year", "to_year", "pct_from", "pct_to", F.expr("pct_to - pct_from").alias("change"), "within", "composition")
+
+
 def gender_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """The yearly gap between girls' and boys' agreement."""
     return gender_gaps(prepared_respondents(spark, base_dir))
@@ -81,3 +124,8 @@ def gender_gap(spark: SparkSession, base_dir: str) -> DataFrame:
 def agreement_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far every reported series moved between the charts' anchor years and its latest year."""
     return change_since(tidy_estimates(prepared_respondents(spark, base_dir), REPORTS))
+
+
+def change_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether agreement changed within groups or because the groups' sizes did, per reported dimension."""
+    return change_parts(prepared_respondents(spark, base_dir))

@@ -106,3 +106,17 @@ def test_repeated_lines(spark):
     left = found[1].text.split("\n")
     assert left[:5] == own[2] and found[1].n_removed == 35 - len(left) >= 20
     assert remove_repeated_lines(spark, spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_every_shared_passage_of_two_lines_goes(spark):
+    rng = random.Random(8)
+    texts = ["\n".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(1, 12))) for _ in range(120)] + ["z\nz\nz\nz\nz"]
+    first, expected = {}, []
+    for k, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for at, pair in enumerate(zip(lines, lines[1:], strict=False)):
+            if first.setdefault(pair, (k, at)) not in ((k, at), (k, at - 1)):
+                gone |= {at, at + 1}
+        expected.append(("\n".join(x for at, x in enumerate(lines) if at not in gone), len(lines), len(gone)))
+    found = remove_repeated_lines(spark, spark.createDataFrame(rows(texts), SCHEMA)).orderBy("doc_id").collect()
+    assert [(x.text, x.n_lines, x.n_removed) for x in found] == expected

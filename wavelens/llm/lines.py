@@ -9,73 +9,52 @@ from pyspark.sql import functions as F
 
 from wavelens.session import run_folder
 
-#: Lines of a chunk, on average.
-CHUNK_LINES = 3
-
 
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
     """``then`` of a value that is worked out once."""
     return F.element_at(F.transform(F.array(value), then), 1)
 
 
-def chunks(text: Column, lines: int = CHUNK_LINES) -> Column:
-    """A text's lines in chunks (arrays of lines), parted where a rolling hash over two line hashes is a multiple of ``lines``.
-
-    Since the place depends on nothing but the lines around it, a passage is
-    parted alike wherever it stands.
-    """
+def pairs(text: Column) -> Column:
+    """A digest of every two neighbouring lines: the first 16 bytes of their SHA-256."""
 
-    def parted(rows: Column) -> Column:
-        hashes = F.transform(rows, lambda line: F.xxhash64(line))
-        places = F.filter(F.sequence(F.lit(1), F.size(rows)), lambda k: k > 1)
-        cuts = let(hashes, lambda h: F.filter(places, lambda k: F.pmod(F.xxhash64(F.get(h, k - 2), F.get(h, k - 1)), F.lit(lines)) == 0))
-        ends = F.concat(F.transform(cuts, lambda k: k - 1), F.array(F.size(rows)))
-        return let(ends, lambda e: F.transform(e, lambda end, k: let(F.coalesce(F.get(e, k - 1), F.lit(0)), lambda start: F.slice(rows, start + 1, end - start))))
+    def digests(rows: Column) -> Column:
+        firsts = F.slice(rows, 1, F.size(rows) - 1)
+        return F.transform(firsts, lambda line, k: F.unhex(F.substring(F.sha2(F.concat_ws("\n", line, F.get(rows, k + 1)), 256), 1, 32)))
 
-    return let(F.split(text, "\n", -1), parted)
+    return let(F.split(text, "\n", -1), digests)
 
 
-def remove_repeated_lines(
-    spark: SparkSession, docs: DataFrame, lines: int = CHUNK_LINES, id_column: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Remove every chunk of two or more lines that an earlier document, or the same one further up, has as well.
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """Remove every passage of two or more lines that an earlier document, or the same one further up, has as well.
 
-    The copy in the document of the smallest id stays.  Chunks are found by hash
-    and compared byte by byte before they go.  All columns return, with ``text``
-    as it is left, and two more that replace any of their names: ``n_lines`` and
-    ``n_removed``.  A null text stays null and has no lines.  Rows equal in id and
-    text count as one document and are treated alike.
+    A passage is found by its pairs of neighbouring lines, so it goes from its
+    first line to its last whatever stands around it.  The copy in the document
+    of the smallest id stays.  All columns return, with ``text`` as it is left,
+    and two more that replace any of their names: ``n_lines`` and ``n_removed``.
+    A null text stays null and has no lines.  Rows equal in id and text count as
+    one document and are treated alike.
     """
     key = F.unhex(F.md5(F.concat_ws(":", F.col(id_column).cast("string"), F.col(text)).cast("binary")))
     own = docs.select(F.struct(F.lit(0).alias("_"), *(x for x in docs.columns if x != text)).alias("row"), key.alias("doc"), F.col(id_column).alias("id"), F.col(text).alias("text"))
 
-    def saved(rows: DataFrame, name: str) -> DataFrame:
-        folder = run_folder(spark, name)
-        rows.write.parquet(folder)
-        return spark.read.parquet(folder)
-
-    every = own.select("doc", "id", F.posexplode(chunks(F.col("text"), lines)).alias("place", "lines")).where(F.size("lines") > 1)
-    every = saved(every.select("doc", "id", "place", F.xxhash64("lines").alias("hash")), "chunks").distinct()
-    first = F.min(F.struct("id", "doc", "place"))
-    repeated = every.groupBy("hash").agg(F.count("*").alias("n"), first.alias("first")).where("n > 1").select("hash", "first")
-    copies = every.join(repeated, "hash").select("doc", "place", "hash", ((F.col("doc") == F.col("first.doc")) & (F.col("place") == F.col("first.place"))).alias("is_first"))
-
-    wanted = copies.groupBy("doc").agg(F.collect_list(F.struct("place", "hash", "is_first")).alias("copies"))
-    bodies = own.select("doc", "text").join(wanted, "doc").select("doc", "copies", chunks(F.col("text"), lines).alias("chunks"))
-    bodies = bodies.select("doc", F.explode(F.transform("copies", lambda x: F.struct(x["place"].alias("place"), x["hash"].alias("hash"), x["is_first"].alias("is_first"), F.get("chunks", x["place"]).alias("lines")))).alias("copy"))
-    bodies = saved(bodies.select("doc", "copy.*"), "copies")
-    kept = bodies.where("is_first").select("hash", F.col("lines").alias("kept")).dropDuplicates(["hash"])
-    gone = bodies.where("not is_first").join(kept, "hash").where("lines = kept").select("doc", "place").distinct()
-    gone = gone.groupBy("doc").agg(F.collect_list("place").alias("gone"))
-
-    def result(parts: Column) -> Column:
-        left = F.filter(parts, lambda _, k: ~F.array_contains("gone", k))
-        n_lines = F.aggregate(parts, F.lit(0), lambda n, x: n + F.size(x))
-        n_left = F.aggregate(left, F.lit(0), lambda n, x: n + F.size(x))
-        return F.struct(F.array_join(F.flatten(left), "\n").alias("text"), n_lines.alias("n_lines"), (n_lines - n_left).alias("n_removed"))
-
-    whole = F.struct(F.col("text"), F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).alias("n_lines"), F.lit(0).alias("n_removed"))
-    done = own.join(gone, "doc", "left").select("row", F.when(F.col("gone").isNull(), whole).otherwise(let(chunks(F.col("text"), lines), result)).alias("result"))
+    folder = run_folder(spark, "line-pairs")
+    own.where(F.contains("text", F.lit("\n"))).select("doc", "id", pairs(F.col("text")).alias("pairs")).write.parquet(folder)
+    every = spark.read.parquet(folder).select("doc", "id", F.posexplode("pairs").alias("place", "pair"))
+    repeated = every.groupBy("pair").agg(F.count("*").alias("n"), F.min(F.struct("id", "doc", "place")).alias("first")).where("n > 1").select("pair", "first")
+    # In a run of equal lines, a pair that shares a line with the first one is no copy of it.
+    copies = every.join(repeated, "pair").where("doc <> first.doc or place > first.place + 1")
+    gone = copies.groupBy("doc").agg(F.array_sort(F.collect_set("place")).alias("gone"))
+
+    def result(rows: Column) -> Column:
+        """The lines between one removed pair and the next."""
+        edges = F.concat(F.array(F.lit(-2)), "gone", F.array(F.size(rows)))
+        between = let(edges, lambda e: F.transform(e, lambda x, k: F.slice(rows, x + 3, F.greatest(F.lit(0), F.coalesce(F.get(e, k + 1), F.lit(0)) - x - 2))))
+        return let(F.flatten(between), lambda left: F.struct(F.array_join(left, "\n").alias("text"), F.size(rows).alias("n_lines"), (F.size(rows) - F.size(left)).alias("n_removed")))
+
+    lines = F.split("text", "\n", -1)
+    whole = F.struct(F.col("text"), F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.lit(0).alias("n_removed"))
+    done = own.join(gone, "doc", "left").select("row", F.when(F.col("gone").isNull(), whole).otherwise(let(lines, result)).alias("result"))
     others = [F.col("row")[x].alias(x) if x != text else F.col("result.text").alias(x) for x in docs.columns if x not in ("n_lines", "n_removed")]
     return done.select(*others, F.when(F.col("result.text").isNull(), 0).otherwise(F.col("result.n_lines")).cast("long").alias("n_lines"), F.col("result.n_removed").cast("long").alias("n_removed"))
 

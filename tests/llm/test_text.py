@@ -70,6 +70,14 @@ def test_url_rules_and_words(spark):
     assert judge(spark, pages.limit(0)).count() == 0
 
 
+def test_url_words_of_a_common_host(spark):
+    urls = ["http://cheapcasino.net/cheapcasino/a"] * 40 + [f"http://{x}-{y}.net/b" for x in ("cheap", "daily", "old") for y in ("casino", "news", "maps")] * 2
+    urls += [f"http://site{k}.net/news/maps" for k in range(40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {x.host: x.verdict for x in judge(spark, pages).collect()}
+    assert found["cheapcasino.net"] == "block" and found["site1.net"] == found["daily-news.net"] == "allow"
+
+
 @pytest.mark.parametrize("item_bytes", [1 << 20, 200])
 def test_leaks_match_every_window(spark, item_bytes):
     rng = random.Random(2)

@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -35,8 +32,8 @@ SEEDS = tuple(
     "adult ads bet bets betting casino cialis escort gambling hentai jackpot loans lottery malware nude payday "
     "phishing pills poker porn slots spam torrent viagra warez xxx".split()
 )
-#: The least share of all words at which a word is kept; so there are 1 / LEAST_SHARE words at most.
-LEAST_SHARE = 1e-5
+#: Letters of a host's label at most, and so of a word in it.
+LABEL_LETTERS = 63
 #: What a letter outside any known word costs, as a natural logarithm.
 UNKNOWN_LETTER = 12.0
 
@@ -81,31 +78,50 @@ def segment(name: str, costs: dict[str, float]) -> list[str]:
     return words[::-1]
 
 
-def url_words(urls: DataFrame, costs: dict[str, float]) -> DataFrame:
-    """Add ``words``: of the host, split by Viterbi and without its last label, and of the path."""
-    schema = urls.withColumn("words", F.array(F.lit(""))).schema
+def letters(text: Column) -> Column:
+    """The runs of letters a-z in a text."""
+    return F.filter(F.split(text, "[^a-z]+"), lambda x: x != "")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        @lru_cache(100_000)
-        def of_host(host: str) -> list[str]:
-            return [word for label in re.split(r"[^a-z]+", host.rpartition(".")[0]) if label for word in segment(label, costs)]
 
-        letters = re.compile(r"[a-z]+").findall
-        for rows in batches:
-            words = [of_host(host) + [f"/{x}" for x in letters(path.lower())] for host, path in zip(rows["host"], rows["path"], strict=True)]
-            yield rows.assign(words=pd.Series(words, index=rows.index, dtype=object))
+def host_name(host: Column) -> Column:
+    """A host without its last label."""
+    return F.regexp_extract(host, r"(?s)^(.*)\.", 1)
 
-    return urls.mapInPandas(run, schema)
 
+def path_words(path: Column) -> Column:
+    return letters(F.lower(path))
 
-def word_costs(urls: DataFrame, seeds: tuple[str, ...], least_share: float) -> dict[str, float]:
-    """Minus log share of every word that hosts and paths spell between signs; seeds are known words too."""
-    words = urls.select(F.explode(F.split(F.lower(F.concat_ws("/", "host", "path")), "[^a-z]+")).alias("word")).where("word <> ''")
-    counts = words.groupBy("word").count()
-    total = words.count()
-    known = {x["word"]: x["count"] for x in counts.where(F.col("count") >= least_share * total).collect()}
-    floor = max(1.0, least_share * total)
-    return {word: -math.log(known.get(word, floor) / (total + floor * len(seeds))) for word in {*known, *seeds}}
+
+def word_counts(urls: DataFrame, seeds: DataFrame) -> DataFrame:
+    """On how many hosts each word stands between signs: in a path, or beside another word of the host's label.
+
+    A label of one word, or that word in the host's own paths, does not count: it may be several words written as one.
+    Each seed counts once more, so that all are known.
+    """
+    parts = F.transform(F.split(host_name(F.col("host")), r"\."), letters)
+    beside = F.flatten(F.filter(parts, lambda x: F.size(x) > 1))
+    words = F.concat(beside, F.array_except(path_words(F.col("path")), F.flatten(parts)))
+    every = urls.select("host", F.explode(words).alias("word")).distinct()
+    return every.select("word").union(seeds).groupBy("word").agg(F.count("*").alias("n"))
+
+
+def host_words(urls: DataFrame, costs: DataFrame) -> DataFrame:
+    """Each host's name split into words by Viterbi, given the ``cost`` of every ``word``."""
+
+    @F.pandas_udf("array<string>")
+    def split(labels: pd.Series, words: pd.Series, costs: pd.Series) -> pd.Series:
+        found = []
+        for names, known, cost in zip(labels, words, costs, strict=True):
+            known = {} if known is None else dict(zip(known, cost, strict=True))
+            found.append([word for name in names for word in segment(name, known)])
+        return pd.Series(found, dtype=object)
+
+    hosts = urls.select("host").distinct().select("host", letters(host_name(F.col("host"))).alias("labels"))
+    starts = hosts.select("host", F.explode("labels").alias("label")).select("host", "label", F.explode(F.sequence(F.lit(1), F.length("label"))).alias("start"))
+    sizes = F.sequence(F.lit(1), F.least(F.lit(LABEL_LETTERS), F.length("label") - F.col("start") + 1))
+    pieces = starts.select("host", F.explode(F.transform(sizes, lambda n: F.substring("label", F.col("start"), n))).alias("word"))
+    known = pieces.join(costs, "word").groupBy("host").agg(F.collect_set(F.struct("word", "cost")).alias("known"))
+    return hosts.join(known, "host", "left").select("host", split("labels", "known.word", "known.cost").alias("words"))
 
 
 def judge(
@@ -113,7 +129,6 @@ def judge(
     pages: DataFrame,
     rules: tuple[Rule, ...] = RULES,
     seeds: tuple[str, ...] = SEEDS,
-    least_share: float = LEAST_SHARE,
     id_column: str = "page_id",
     url: str = "url",
 ) -> DataFrame:
@@ -121,39 +136,42 @@ def judge(
 
     Hosts are first split into words, so that ``cheappills`` counts as ``cheap``
     and ``pills``.  A multinomial naive Bayes classifier learns from all urls,
-    those with a seed word being its examples of what to block, and judges the
-    urls that no rule decides.  Returns the id, ``host``, ``path``, ``rule``,
-    ``verdict`` and ``log_odds`` of being blocked.  A url that is null or has no
-    ``://`` has empty parts and no words, and is allowed.  One row per input row.
+    those with a seed word in host or path being its examples of what to block,
+    and judges the urls that no rule decides by all their words.  Returns the id,
+    ``host``, ``path``, ``rule``, ``verdict`` and ``log_odds`` of being blocked.
+    A url that is null or has no ``://`` has empty parts and no words, and is
+    allowed.  One row per input row.
     """
+
+    def saved(rows: DataFrame, name: str) -> DataFrame:
+        folder = run_folder(spark, name)
+        rows.write.parquet(folder)
+        return spark.read.parquet(folder)
+
     host, path = url_parts(F.col(url))
-    parts = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"))
-    costs = word_costs(parts, seeds, least_share)
-    words_folder = run_folder(spark, "url-words")
-    url_words(parts, costs).write.parquet(words_folder)
-    urls = spark.read.parquet(words_folder)
-
-    bad = F.arrays_overlap("words", F.array(*map(F.lit, seeds)))
-    seen = urls.select(bad.alias("bad"), F.explode("words").alias("word")).groupBy("word").agg(
+    parts = saved(pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), host.alias("host"), path.alias("path")), "urls")
+    counts = saved(word_counts(parts, spark.createDataFrame([(x,) for x in seeds], "word string")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    split = host_words(parts, counts.select("word", (F.log(F.lit(float(total))) - F.log("n")).alias("cost")))
+    words = F.concat("words", F.transform(path_words(F.col("path")), lambda x: F.concat(F.lit("/"), x)))
+    urls = saved(parts.join(split, "host").select("row", "id", "host", "path", words.alias("words")), "url-words")
+
+    bad = F.arrays_overlap(F.transform("words", lambda x: F.ltrim(x, F.lit("/"))), F.array(*map(F.lit, seeds)))
+    seen = saved(urls.select(bad.alias("bad"), F.explode("words").alias("word")).groupBy("word").agg(
         F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")
-    )
+    ), "word-classes")
     n = urls.select(F.count_if(bad).alias("bad"), F.count_if(~bad).alias("good")).first()
     mass = seen.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count("*").alias("words")).first()
     bad_words, good_words, kinds = (mass[x] or 0 for x in ("bad", "good", "words"))
-    frequent = seen.where((F.col("bad") + F.col("good")) >= least_share * (bad_words + good_words)).collect()
-    odds = {
-        x["word"]: math.log((x["bad"] + 1) / (bad_words + kinds + 1)) - math.log((x["good"] + 1) / (good_words + kinds + 1))
-        for x in frequent
-    }
     prior = math.log((n["bad"] + 1) / (n["good"] + 1))
-    shared = spark.sparkContext.broadcast(odds)
-
-    @F.pandas_udf("double")
-    def log_odds(words: pd.Series) -> pd.Series:
-        return words.map(lambda x: prior + sum(shared.value.get(word, 0.0) for word in x)).astype(float)
+    odds = F.log((F.col("bad") + 1) / (bad_words + kinds + 1)) - F.log((F.col("good") + 1) / (good_words + kinds + 1))
+    weights = urls.select("row", F.explode("words").alias("word")).join(seen.select("word", odds.alias("odds")), "word")
+    # Added up in order, so that the sum is the same in every run.
+    weights = weights.groupBy("row").agg(F.aggregate(F.array_sort(F.collect_list("odds")), F.lit(0.0), lambda a, b: a + b).alias("odds"))
 
     rule = matching_rule(F.col("host"), F.col("path"), rules)
-    scored = urls.select("id", "host", "path", rule.alias("fits"), log_odds("words").alias("log_odds"))
+    log_odds = F.lit(prior) + F.coalesce("odds", F.lit(0.0))
+    scored = urls.join(weights, "row", "left").select("id", "host", "path", rule.alias("fits"), log_odds.alias("log_odds"))
     learned = F.when((F.col("log_odds") > 0) & (F.col("host") != ""), "block").otherwise("allow")
     return scored.select(
         F.col("id").alias(id_column),

@@ -78,6 +78,15 @@ def test_url_words_of_a_common_host(spark):
     assert found["cheapcasino.net"] == "block" and found["site1.net"] == found["daily-news.net"] == "allow"
 
 
+def test_rare_url_words_count_in_large_tables(spark):
+    plain = spark.range(120_000).selectExpr("id as page_id", "concat('http://green.net/tree/', translate(id, '0123456789', 'bcdfghjklm')) as url")
+    rare = spark.createDataFrame([(-1, "http://quince.net/poker/tree"), (-2, "http://quince.net/poker/tree"), (-3, "http://poker.net/")], plain.schema)
+    found = judge(spark, plain.union(rare)).where("page_id < 3").orderBy("page_id").collect()
+    alone = judge(spark, plain.where("page_id < 3").union(rare)).orderBy("page_id").collect()
+    assert [x.log_odds > found[-1].log_odds + 5 for x in found] == [True] * 3 + [False] * 3
+    assert [x.verdict for x in alone][:3] == ["block"] * 3
+
+
 @pytest.mark.parametrize("item_bytes", [1 << 20, 200])
 def test_leaks_match_every_window(spark, item_bytes):
     rng = random.Random(2)

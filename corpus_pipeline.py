@@ -31,9 +31,13 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates(spark, docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """The document with the smallest id of each group of near duplicates.
+
+    Texts that share an id are told apart by a digest; of rows equal in id and text, one stays.
+    """
+    named = docs.withColumn("name", F.struct("doc_id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest")))
+    kept = near_duplicates(spark, named, id_column="name").where("kept").select("name")
+    return named.join(kept, "name", "left_semi").dropDuplicates(["name"]).select(*docs.columns)
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import without_repeated_lines
+from corpus_pipeline import one_of_each_group, without_repeated_lines
 
 SCHEMA = "doc_id long, text string, n_chars long"
 
@@ -17,3 +17,11 @@ def test_exact_copies_of_several_lines_go_whole(spark):
     docs = spark.createDataFrame([(k, x, len(x)) for k, x in enumerate(texts * 2)], SCHEMA)
     found = without_repeated_lines(spark, docs, "").orderBy("doc_id").collect()
     assert [(x.doc_id, x.text) for x in found] == list(enumerate(texts))
+
+
+def test_one_row_stays_of_equal_ids_and_texts(spark):
+    rng = random.Random(10)
+    a, b, c = (prose(rng, 40) for _ in range(3))
+    docs = [(1, a), (2, b), (2, b), (3, a), (3, c), (None, None), (None, None)]
+    found = one_of_each_group(spark, spark.createDataFrame([(k, x, 0) for k, x in docs], SCHEMA), "").collect()
+    assert sorted((x.doc_id or 0, x.text or "") for x in found) == [(0, ""), (1, a), (2, b), (3, c)]

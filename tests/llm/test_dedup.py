@@ -90,6 +90,12 @@ def test_common_phrase_in_many_contexts(spark):
     assert [sum(y.end - y.start for y in x.removed) for x in found] == [0] * 60 + [91, 91]
 
 
+def test_runs_of_one_character_in_many_lengths(spark):
+    texts = ["=" * (80 + k) for k in range(40)] + ["-" * 80, "-" * 79 + "x"]
+    found = remove_repeats(spark, spark.createDataFrame(rows(texts), SCHEMA), 80, shard_bytes=500).orderBy("doc_id").collect()
+    assert [len(x.kept) for x in found] == [0] * 40 + [80, 80]
+
+
 def test_repeats_of_nothing(spark):
     assert remove_repeats(spark, spark.createDataFrame([], SCHEMA)).count() == 0
 

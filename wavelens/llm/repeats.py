@@ -117,14 +117,17 @@ def repeated_starts(segments: list[bytes], counts: np.ndarray, length: int, shar
 
 
 def _anchored(pieces: DataFrame, length: int, gram: int) -> DataFrame:
-    """The runs of starts with one anchor in each piece of text, with a digest of the bytes they cover."""
+    """The runs of starts with one anchor in each piece of text, with a digest of the bytes they cover.
+
+    If the anchor is the whole string, a run has that string at every start, and the digest is the string's.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_blocks(batch):
                 text, start, count, anchor, periodic = anchors(data, offsets, length, gram)
                 begin = offsets[text] + start
-                whole, ends = memoryview(data), begin + count + length - 1
+                whole, ends = memoryview(data), begin + length + (count - 1 if gram < length else 0)
                 digests = [hashlib.blake2b(whole[a:b], digest_size=16).digest() for a, b in zip(begin.tolist(), ends.tolist(), strict=True)]
                 yield pa.RecordBatch.from_pydict({
                     "doc": rows.column("doc").take(pa.array(text)),
@@ -168,7 +171,7 @@ def remove_repeats(
     whose neighbours show what is repeated, and a binary search merges the
     arrays of one task.  An anchor with more different segments than fit in a
     few shards, such as a common phrase, is replaced by longer ones, up to the
-    whole string.  ``length`` is 64 at least.
+    whole string, which needs no suffix array.  ``length`` is 64 at least.
     """
     kind = docs.schema[id_column].dataType.simpleString()
     body = F.coalesce(F.col(text), F.lit(""))
@@ -193,6 +196,11 @@ def remove_repeats(
     for share in GRAMS:
         gram = length * share // 100
         runs = saved(_anchored(pieces, length, gram), "anchors")
+        if gram == length:
+            again = runs.groupBy("segment").agg(F.sum("count").alias("n")).where("n > 1").select("segment")
+            span = F.struct("start", (F.col("start") + F.col("count") + length - 1).alias("end"))
+            spans.append(runs.join(again, "segment").select("doc", span.alias("span")))
+            break
         shared = runs.groupBy("anchor").agg((F.count("*") + F.count_if("periodic")).alias("n")).where("n > 1").select("anchor")
         shared_runs = runs.join(shared, "anchor")
         first = F.min(F.struct("doc", "start", "count"))

@@ -44,6 +44,7 @@ def test_secrets(spark, vocabulary):
         "AKIA" + "Q7" * 8 + " AKIAQ7": [("access", 0, 20)],
         "hash " + "0a" * 12 + " " + "0a" * 9: [("hex", 5, 29)],
         "see q8Zr2LxV0pTn5KdW3yHs7BgM1cJf now": [("random", 4, 32)],
+        "key xqzvkwjhpfgmbtrcdylnsqkz or XKQJ-ZVWH-PFGM-BTRC-DYLN": [("random", 4, 28), ("random", 32, 56)],
         "id 123E4567-E89B-12D3-A456-426614174000 and some-long-name-of-a-branch-2024": [],
         "": [],
         None: [],

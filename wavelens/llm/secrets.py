@@ -24,11 +24,11 @@ ASSIGNED_LENGTH = 6
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}"
 #: Letters a token, at most, of a random string.  Words have about four, random letters and digits under two.
 LETTERS_PER_TOKEN = 2.0
-#: Harmless strings that look random: digests in hexadecimal (MD5, SHA-1, SHA-2), UUIDs, and words or numbers joined by signs.
+#: Harmless strings that look random: digests in hexadecimal (MD5, SHA-1, SHA-2), UUIDs, and numbers, also joined by signs.
 HARMLESS = (
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|[+/_-]*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[+/_=-]*)"
+    r"|[+/_-]*[0-9]+(?:[+/_-]+[0-9]+)*[+/_=-]*)"
 )
 
 
@@ -45,8 +45,8 @@ def scan(
     ``assign`` is a value given to a name such as password or token, ``access``
     a cloud access key and ``hex`` a long hexadecimal string.  ``random`` is any
     other string of letters and digits with so few letters a token that it is no
-    language; digests and identifiers of known forms are left out, as is
-    what lies in a span of another kind.  One row per input row; a null or empty
+    language; digests, UUIDs and numbers are left out, as is what lies in a
+    span of another kind.  One row per input row; a null or empty
     text has no spans.
     """
     ranks = spark.sparkContext.broadcast(read_ranks(vocabulary))

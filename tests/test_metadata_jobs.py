@@ -96,5 +96,4 @@ def test_load_from_clean_cells(spark, tiny_archive):
     assert clean.answers.count() < tiny_archive.answers.count()
     load = lambda archive: sorted(map(str, load_respondents(archive, plan_load(archive)).collect()))
     assert load(clean) == load(tiny_archive)
-    plan = clean.answers._jdf.queryExecution().executedPlan().toString()
-    assert "clean=true" in plan
+    assert all("/clean=true/" in file for file in clean.answers.inputFiles())

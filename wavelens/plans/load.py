@@ -2,16 +2,16 @@
 
 ``plan_load`` resolves the wanted items through the codebook and catalogue
 to the files to open and the columns to take from each, and writes that
-column map as a table.  The cell extract - the table that grows - is then read
-once, joined to the map and folded into respondents by one hash aggregation.
-The planner knows the map's size from its files and broadcasts it when small.
+column map as a table.  The cell extract - the table that grows - is laid out
+by data file; the wanted files of it are read once, joined to the map and
+folded into respondents by one hash aggregation.  The planner knows the map's
+size from its files and broadcasts it when small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from wavelens.operators.harmonize import (
     select_any_of,
     skipped_files,
 )
+from wavelens.plans.extract import by_file, files_version
 from wavelens.session import metadata_session, output_folder, run_folder
 from wavelens.sources.tables import Archive
 
@@ -79,9 +80,10 @@ def plan_load(
     items = tuple(items)
     colmap, skipped = resolve_columns(Archive(metadata_session(spark), archive.base_dir), survey, items, with_id)
     out = run_folder(spark, f"load_plan_{survey}")
-    colmap.write.parquet(f"{out}/colmap")
+    colmap.withColumn("survey", F.lit(survey)).write.parquet(f"{out}/colmap")
     skipped.write.parquet(f"{out}/skipped")
-    written = spark.read.parquet(f"{out}/colmap")
+    # All rows have this survey; the filter tells the planner that the map selects, so that it prunes the extract by it.
+    written = spark.read.parquet(f"{out}/colmap").where(F.col("survey") == survey)
     return LoadPlan(
         survey=survey,
         items=items,
@@ -163,14 +165,9 @@ _STAGED: dict[tuple, tuple[str, list[str]]] = {}
 
 def _prepared_key(spark: SparkSession, base_dir: str, survey: str, items: Sequence[str]) -> tuple:
     """What a staged table depends on: the session, the request, and the age and size of the archive's files."""
-    files = [
-        spark.read.parquet(f"{base_dir}/{name}.parquet").select(
-            F.col("_metadata.file_modification_time").alias("at"), F.col("_metadata.file_size").alias("size")
-        )
-        for name in ("answers", "codebook", "data_files", "file_columns", "waves")
-    ]
-    version = reduce(DataFrame.union, files).agg(F.max("at"), F.sum("size"), F.count("*")).first()
-    return (spark.sparkContext.applicationId, base_dir.rstrip("/"), survey, tuple(items), *map(str, version))
+    base_dir = base_dir.rstrip("/")
+    tables = [f"{base_dir}/{name}.parquet" for name in ("answers", "codebook", "data_files", "file_columns", "waves")]
+    return (spark.sparkContext.applicationId, base_dir, survey, tuple(items), files_version(spark, *tables))
 
 
 def prepared_skipped(spark: SparkSession, base_dir: str, survey: str = "8th", items: Sequence[str] = REPORT_ITEMS) -> DataFrame:
@@ -191,7 +188,7 @@ def prepared_respondents(
     key = _prepared_key(spark, base_dir, survey, items)
     if key not in _STAGED:
         out = run_folder(spark, f"respondents_{survey}")
-        df = stage_respondents(Archive(spark, base_dir), out, survey, items, recode=True)
+        df = stage_respondents(by_file(Archive(spark, base_dir)), out, survey, items, recode=True)
         _STAGED[key] = (out, df.columns)
     out, columns = _STAGED[key]
     return read_staged(spark, out, columns)
@@ -204,7 +201,7 @@ def forget_prepared() -> None:
 
 def load_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Respondents of the 8th-grade survey for the report items, staged and read back."""
-    archive = Archive(spark, base_dir)
+    archive = by_file(Archive(spark, base_dir))
     return stage_respondents(archive, f"{output_folder(spark, base_dir)}/items", recode=False)
 
 

@@ -122,9 +122,10 @@ def harmonize_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_wave_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest value of every wanted cell of the usable files."""
+    from wavelens.plans.extract import by_file
     from wavelens.plans.load import plan_load, wanted_cells
 
-    a = _archive(spark, base_dir)
+    a = by_file(_archive(spark, base_dir))
     plan = plan_load(a)
     cells = wanted_cells(a, plan)
     return cells.groupBy("path", "case_no", "varname").agg(
@@ -134,9 +135,10 @@ def read_wave_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tag_provenance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Study, dataset and year of each respondent's file."""
+    from wavelens.plans.extract import by_file
     from wavelens.plans.load import plan_load, wanted_cells
 
-    a = _archive(spark, base_dir)
+    a = by_file(_archive(spark, base_dir))
     plan = plan_load(a)
     cells = wanted_cells(a, plan)
     return hz.tag_provenance(cells, plan.weighted)

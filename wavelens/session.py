@@ -81,6 +81,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder; one that cannot be read is an error, not an absent one."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()).exists(file)
+
+
 def output_folder(spark: SparkSession, archive: str) -> str:
     """The folder for an archive's finished files; the same at every run, so that they replace earlier ones."""
     name = hashlib.sha256(archive.rstrip("/").encode()).hexdigest()[:12]

@@ -105,8 +105,9 @@ CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "i
 
 def read_table(spark: SparkSession, base_dir: str, name: str, path: str | None = None) -> DataFrame:
     """Read one archive table, from ``path`` if given, and cast it to its declared schema."""
-    df = spark.read.parquet(path or f"{base_dir.rstrip('/')}/{name}.parquet")
     schema = SCHEMAS[name]
+    # A copy that a job wrote has the declared types, so no file is opened to learn them.
+    df = spark.read.schema(schema).parquet(path) if path else spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -109,13 +109,14 @@ def stratum_sums(
     return base.groupBy(*group).agg(*aggs)
 
 
-def with_design(sums: DataFrame, scope: Sequence[str]) -> DataFrame:
+def with_design(sums: DataFrame, scope: Sequence[str], strict: bool = True) -> DataFrame:
     """Add stratum sizes, degrees of freedom and t multipliers to the sums; fail on a broken design.
 
     All are window sums over the few rows of ``stratum_sums``, so the respondents
     are read once.  A NULL weight anywhere in the design, or a stratum of one
     respondent, fails the job whatever columns are read later: the check is a
-    filter.  A NULL stratum is a stratum like any other.
+    filter.  A NULL stratum is a stratum like any other.  Unless ``strict``, nothing
+    fails, and a stratum of one respondent has no standard error.
     """
     stratum, whole = Window.partitionBy(*scope, "_h"), Window.partitionBy(*scope)
     sized = sums.withColumns({
@@ -133,7 +134,7 @@ def with_design(sums: DataFrame, scope: Sequence[str]) -> DataFrame:
         .when(F.col("_least_h") < 2, F.raise_error(F.lit("design has a stratum with a single respondent")).cast("boolean"))
         .otherwise(F.lit(True))
     )
-    return facts.filter(sound).withColumn("_df", (F.col("_n_all") - F.col("_strata")).cast("long"))
+    return (facts.filter(sound) if strict else facts).withColumn("_df", (F.col("_n_all") - F.col("_strata")).cast("long"))
 
 
 def ratio_estimates(
@@ -154,8 +155,6 @@ def ratio_estimates(
     ``m_upp``, and ``m_N`` when the measure has its own count.  A group whose
     denominator sum is zero keeps its row with NULL estimates.
     """
-    keys = list(keys)
-    scope = list(scope)
     if not scope:
         # A single report: a constant report key keeps every join an equi-join.
         rows = rows.withColumn("_report", F.lit(0))
@@ -164,7 +163,13 @@ def ratio_estimates(
         rows, subset=subset, keys=keys, measures=measures, count=count,
         scope=scope, stratum=stratum, weight=weight,
     )
-    per = with_design(sums, scope).filter("_f")
+    return estimates_of_sums(sums, keys=keys, measures=measures, scope=scope)
+
+
+def estimates_of_sums(sums: DataFrame, *, keys: Sequence[str], measures: Sequence[Measure], scope: Sequence[str], strict: bool = True) -> DataFrame:
+    """What ``ratio_estimates`` returns, from the result of ``stratum_sums``."""
+    keys, scope = list(keys), list(scope)
+    per = with_design(sums, scope, strict).filter("_f")
     grp = Window.partitionBy(*scope, *keys)
     n_h = F.col("_n_h").cast("double")
     terms: list[Column] = []

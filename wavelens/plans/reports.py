@@ -109,6 +109,11 @@ def _measures() -> list[tuple[str, str, str, Measure]]:
     return out
 
 
+def published_measures() -> list[Measure]:
+    """The shares of both questions at both levels, as ratios to estimate."""
+    return [m for *_, m in _measures()]
+
+
 def stacked(rows: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
     """Each respondent once per report: (variable, value, in_report) plus the estimator inputs."""
     entries = []
@@ -125,25 +130,28 @@ def stacked(rows: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
 
 def wide_estimates(rows: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
     """Per (variable, year, value): N, df and every measure's ratio and bounds."""
-    ms = [m for *_, m in _measures()]
     return ratio_estimates(
         stacked(rows, specs),
         subset=F.col("in_report"),
         keys=["year", "value"],
-        measures=ms,
+        measures=published_measures(),
         count=in_range(JOBOP_ITEM, 1, 5),
         scope=["variable"],
     )
 
 
 def tidy_estimates(rows: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
-    """The tidy rows of several reports with their standard error ``se`` and report-wide ``df``, from one pass.
+    """The tidy rows of several reports with their standard error ``se`` and report-wide ``df``, from one pass."""
+    return tidy_rows(wide_estimates(rows, specs), specs)
+
+
+def tidy_rows(wide: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
+    """One row per question and level instead of a column for each.
 
     Each wide row (one per report, year and category) expands into one tidy
     row per question and agreement level its report publishes; the overall
     report's ``value`` is the level label.
     """
-    wide = wide_estimates(rows, specs)
     names = {(q, label): name for q, label, name, _ in _measures()}
     entries = []
     for s in specs:

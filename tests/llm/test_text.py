@@ -46,6 +46,8 @@ def test_secrets(spark, vocabulary):
         "see q8Zr2LxV0pTn5KdW3yHs7BgM1cJf now": [("random", 4, 32)],
         "key xqzvkwjhpfgmbtrcdylnsqkz or XKQJ-ZVWH-PFGM-BTRC-DYLN": [("random", 4, 28), ("random", 32, 56)],
         "id 123E4567-E89B-12D3-A456-426614174000 and some-long-name-of-a-branch-2024": [],
+        "see src/main/java/org/apache/x1/y2/z3/A4 and +/+/+/+/+/+/+/+/+/+/+/": [],
+        "key q8Zr2LxV0pTn5K/W3yHs7BgM1cJf+d9Kq": [("random", 4, 37)],
         "": [],
         None: [],
     }

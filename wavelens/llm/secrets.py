@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,12 +25,14 @@ ASSIGNED_LENGTH = 6
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}"
 #: Letters a token, at most, of a random string.  Words have about four, random letters and digits under two.
 LETTERS_PER_TOKEN = 2.0
-#: Harmless strings that look random: digests in hexadecimal (MD5, SHA-1, SHA-2), UUIDs, and numbers, also joined by signs.
+#: Harmless strings that look random: digests in hexadecimal (MD5, SHA-1, SHA-2), UUIDs, numbers, also joined by signs, and rows of signs.
 HARMLESS = (
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|[+/_-]*[0-9]+(?:[+/_-]+[0-9]+)*[+/_=-]*)"
+    r"|[+/_-]*[0-9]+(?:[+/_-]+[0-9]+)*[+/_=-]*|[+/_=-]+)"
 )
+#: Characters between slashes, on average, under which a string is a path.  Random base-64 text has a slash in 64.
+PATH_PART = 10
 
 
 def scan(
@@ -45,8 +48,8 @@ def scan(
     ``assign`` is a value given to a name such as password or token, ``access``
     a cloud access key and ``hex`` a long hexadecimal string.  ``random`` is any
     other string of letters and digits with so few letters a token that it is no
-    language; digests, UUIDs and numbers are left out, as is what lies in a
-    span of another kind.  One row per input row; a null or empty
+    language; digests, UUIDs, numbers and paths of files are left out, as is what
+    lies in a span of another kind.  One row per input row; a null or empty
     text has no spans.
     """
     ranks = spark.sparkContext.broadcast(read_ranks(vocabulary))
@@ -61,9 +64,12 @@ def scan(
             found = [("assign", *m.span()) for m in assign(text) if len(m[2]) >= ASSIGNED_LENGTH]
             found += [("access", *m.span()) for m in access(text)]
             found += [("hex", *m.span()) for m in hexadecimal(text)]
+            taken, ends = sorted((a, b) for _, a, b in found), [0]
+            for _, b in taken:
+                ends.append(max(ends[-1], b))
             for m in candidate(text):
                 start, end = m.span()
-                if harmless(m[0]) or any(a < end and start < b for _, a, b in found):
+                if harmless(m[0]) or ends[bisect_left(taken, (end,))] > start or end - start < PATH_PART * m[0].count("/"):
                     continue
                 if end - start < letters_per_token * len(tokens(m[0])):
                     found.append(("random", start, end))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from wavelens.functions.codes import whole_int
 from wavelens.functions.tdist import t_quantile
 from wavelens.operators.quality import effective_sample, release_revisions
 from wavelens.plans.adjusted import DIMENSIONS, adjusted_shares
-from wavelens.plans.comparisons import change_parts, change_since, gender_gaps
+from wavelens.plans.comparisons import change_parts, change_since, cohort_changes, gender_gaps
 
 GAP_SCHEMA = "year int, weight double, IRN_00030 int, IRN_07950 int, IRN_07930 int"
 
@@ -122,3 +123,35 @@ def test_release_revisions(spark):
 def test_whole_numbers_reach_the_ends_of_the_type(spark):
     df = spark.createDataFrame([(-2147483648.0,), (2147483647.0,), (2147483648.0,), (0.5,)], "v double")
     assert [r[0] for r in df.select(whole_int("v")).collect()] == [-2147483648, 2147483647, None, None]
+
+
+def test_cohorts_from_grade_8_to_12(spark):
+    # Invented respondents: one year without answers to the second question, odd codes and zero weights.
+    rng = random.Random(4)
+    schema = "year int, weight double, IRN_00030 int, IRN_07950 int, IRN_07930 int, IRN_24770 int"
+    eighth = [(y, rng.choice([0.0, 1.0, 2.5]), rng.choice([1, 1, 2, None]), rng.choice([1, 4, 5, 5, None, 9]), None if y == 2003 else rng.choice([2, 5]), g)
+              for y in (2001, 2003, 2005) for g in (1, 2, None) for _ in range(30)]
+    twelfth = [(y, 1.0 + k % 3, 1 + k % 2, rng.choice([1, 5]), rng.choice([3, 5]), None) for y in (2005, 2007) for k in range(40)]
+    found = {(r.cohort, r.question): r for r in cohort_changes(spark.createDataFrame(eighth, schema), spark.createDataFrame(twelfth, schema)).collect()}
+    assert found.keys() == {(c, q) for c in (2001, 2003) for q in ("jobop", "eqpay")}  # nobody of 2005 is in grade 12 yet
+
+    def share(rows, item, n_h):
+        answered = [(r[1], r[item] == 5) for r in rows if r[item] in range(1, 6)]
+        total = sum(w for w, _ in answered)
+        if not total:
+            return None, None
+        pct = sum(w for w, yes in answered if yes) / total
+        parts = [w * (yes - pct) / total for w, yes in answered]
+        return pct, n_h / (n_h - 1) * (sum(u * u for u in parts) - sum(parts) ** 2 / n_h)
+
+    ends = [("8th", r) for r in eighth if r[2] == 1 and r[5] == 1 and r[1]] + [("12th", r) for r in twelfth if r[2] == 1]
+    t = t_quantile(0.975, len(ends) - len({(survey, r[0]) for survey, r in ends}))
+    for (cohort, question), row in found.items():
+        item = {"jobop": 3, "eqpay": 4}[question]
+        one, v1 = share([r for r in eighth if r[0] == cohort and r[5] == 1 and r[2] == 1], item, 90)
+        two, _ = share([r for r in eighth if r[0] == cohort + 2 and r[5] == 2 and r[2] == 1], item, 90)
+        three, v3 = share([r for r in twelfth if r[0] == cohort + 4 and r[2] == 1], item, 40)
+        change = None if one is None else three - one
+        half = None if one is None else t * math.sqrt(v1 + v3)
+        expected = [one, two, three, change, *([None] * 2 if one is None else [change - half, change + half])]
+        assert list(row)[2:] == [None if x is None else pytest.approx(x, abs=1e-9) for x in expected]

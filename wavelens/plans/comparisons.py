@@ -116,6 +116,43 @@ def change_parts(respondents: DataFrame) -> DataFrame:
     return summed.select("variable", "question", "from_year", "to_year", "pct_from", "pct_to", F.expr("pct_to - pct_from").alias("change"), "within", "composition")
 
 
+def cohort_changes(eighth: DataFrame, twelfth: DataFrame, grade: str = "IRN_24770") -> DataFrame:
+    """Per question and cohort: boys' agreement in grades 8, 10 and 12, and its change with a 95% interval.
+
+    ``eighth`` holds grades 8 and 10 (codes 1 and 2 of ``grade``), ``twelfth``
+    grade 12.  A cohort is named for its year in grade 8, and needs boys in
+    grades 8 and 12.  Each survey and year is a stratum of its own, so the variances add up.
+    """
+    level = F.when(F.col(grade) == 1, 8).when(F.col(grade) == 2, 10)
+    columns = ["year", "weight", DOMAIN_ITEM, *(item for _, item in QUESTIONS)]
+    rows = eighth.select(*columns, level.alias("grade"), F.lit("8th").alias("survey")).unionByName(
+        twelfth.select(*columns, F.lit(12).alias("grade"), F.lit("12th").alias("survey"))
+    ).withColumns({"stratum": F.struct("survey", "year"), "cohort": F.col("year") - F.col("grade") + 8})
+    measures = [Measure(q, in_codes(item, [5]), in_range(item, 1, 5)) for q, item in QUESTIONS]
+    ends = ratio_estimates(
+        rows, subset=domain() & F.col("grade").isin(8, 12), keys=["cohort", "grade"], measures=measures, stratum="stratum"
+    )
+    long = ends.select("cohort", "grade", "df", F.inline(F.array(*[
+        F.struct(F.lit(q).alias("question"), F.col(q).alias("pct"), F.col(f"{q}_se").alias("se")) for q, _ in QUESTIONS
+    ])))
+    pairs = long.where("cohort is not null").groupBy("cohort", "question").agg(
+        *[F.max(F.when(F.col("grade") == g, F.col("pct"))).alias(f"grade{g}") for g in (8, 12)],
+        F.sqrt(F.sum(F.col("se") * F.col("se"))).alias("_se"), F.first("df").alias("_df"), F.count(F.lit(1)).alias("_ends"),
+    ).where("_ends = 2")
+    # Grade 10 lies between the two and has no part in the interval.
+    answers = F.inline(F.array(*[F.struct(F.lit(q).alias("question"), F.col(item).alias("code")) for q, item in QUESTIONS]))
+    middle = rows.where(domain() & (F.col("grade") == 10)).select("cohort", "weight", answers).where(in_range("code", 1, 5))
+    middle = middle.groupBy("cohort", "question").agg(
+        F.try_divide(F.sum(F.when(F.col("code") == 5, F.col("weight")).otherwise(0.0)), F.sum("weight")).alias("grade10")
+    )
+    change = F.col("grade12") - F.col("grade8")
+    half = t975("_df") * F.col("_se")
+    return pairs.join(middle, ["cohort", "question"], "left").select(
+        "cohort", "question", "grade8", "grade10", "grade12",
+        change.alias("change"), (change - half).alias("low"), (change + half).alias("upp"),
+    )
+
+
 def gender_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """The yearly gap between girls' and boys' agreement."""
     return gender_gaps(prepared_respondents(spark, base_dir))
@@ -129,3 +166,8 @@ def agreement_change(spark: SparkSession, base_dir: str) -> DataFrame:
 def change_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether agreement changed within groups or because the groups' sizes did, per reported dimension."""
     return change_parts(prepared_respondents(spark, base_dir))
+
+
+def cohort_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether boys of the same age group come to agree more or less between grade 8 and grade 12."""
+    return cohort_changes(prepared_respondents(spark, base_dir), prepared_respondents(spark, base_dir, survey="12th"))

@@ -49,12 +49,13 @@ def features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return numbers, np.searchsorted(words[order], np.arange(len(starts)))
 
 
-def forward_backward(scores: np.ndarray, steps: np.ndarray, first: np.ndarray) -> np.ndarray:
+def forward_backward(scores: np.ndarray, steps: np.ndarray, first: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
     """Each word's chances of the labels, given all words of its text.
 
     ``scores`` has a row per word and a column per label, ``steps`` the scores of
     one label after another, and ``first`` each text's first word and the end.
-    All texts take a step at a time, the longest ones on alone.
+    All texts take a step at a time, the longest ones on alone.  ``pairs``, if given,
+    has added how often each label is expected after each other.
     """
     sizes = np.diff(first)
     order = np.argsort(-sizes, kind="stable")
@@ -73,6 +74,10 @@ def forward_backward(scores: np.ndarray, steps: np.ndarray, first: np.ndarray) -
     for k in range(len(active) - 1, -1, -1):
         at = begin[: active[k]] + k
         known = back[: active[k]]
+        if pairs is not None and k:
+            # Up to the word before, one step, and from this word on: all that a pair's joint chance depends on.
+            before, after = ahead[at - 1], known * each[at]
+            pairs += move * ((before / ((before @ move) * after).sum(1, keepdims=True)).T @ after)
         ahead[at] *= known
         known = (known * each[at]) @ move.T
         back[: active[k]] = known / known.sum(1, keepdims=True)
@@ -119,15 +124,16 @@ class Tagger:
                 size = counts[batch]
                 flat = np.arange(size.sum()) + np.repeat(begin[batch] - np.cumsum(size) + size, size)
                 first = np.append(np.arange(0, len(batch), length), len(batch))
-                chances = forward_backward(self.scores(numbers[flat], np.cumsum(size) - size), self.steps, first)
+                pairs = np.zeros_like(self.steps)
+                chances = forward_backward(self.scores(numbers[flat], np.cumsum(size) - size), self.steps, first, pairs)
                 truth = np.eye(len(self.languages))[label[batch]]
                 error = np.repeat(truth - chances, size, axis=0)
                 slope = np.stack([np.bincount(numbers[flat], error[:, k], WEIGHTS) for k in range(len(self.languages))], 1)
                 seen += slope**2
                 self.weights += 0.3 * slope / np.sqrt(seen)
                 inner = np.setdiff1d(np.arange(1, len(batch)), first)
-                # Steps follow the pairs of labels seen, against those expected from neighbouring chances.
-                slope = truth[inner - 1].T @ truth[inner] - chances[inner - 1].T @ chances[inner]
+                # Steps follow the pairs of labels seen, against those expected.
+                slope = truth[inner - 1].T @ truth[inner] - pairs
                 seen_steps += slope**2
                 self.steps += 0.1 * slope / np.sqrt(seen_steps)
         return self

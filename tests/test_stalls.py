@@ -69,3 +69,15 @@ def test_alarm_before_the_file_goes_on(spark, scratch):
     alarms = spark.read.parquet(f"{out}/alarms").collect()
     assert [(r.batch, r.stalled_at, r.resumed_at, r.n_missing) for r in alarms] == [(1, day(0), None, 1)]
     assert [r.resumed_at for r in stalls(spark, archive, out).collect()] == [day(9)]
+
+
+def test_a_delivery_takes_one_row_a_respondent_and_files_may_be_wide(spark, scratch):
+    header = [("a", f"V{k}") for k in range(130)]
+    archive, source, out = archive_of(spark, scratch, header), f"{scratch}/in", f"{scratch}/out"
+    first = [("a", case, name, 1.0, day(0)) for case in (1, 2) for _, name in header[:60]]
+    second = [("a", 1, name, 1.0, day(9)) for _, name in header[50:129]] + [("b", 1, "X", 1.0, day(30))]
+    for part, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, ANSWERS_SCHEMA).coalesce(1).write.parquet(f"{source}/answers{part}.parquet")
+        run_stalls(spark, archive, source, out)
+    assert [tuple(r)[1:] for r in stalls(spark, archive, out).orderBy("stalled_at").collect()] == [(day(0), day(9), 120, 140), (day(9), None, 189, 71)]
+    assert spark.read.parquet(f"{out}/arrivals").where("batch = 0").count() == 2

@@ -1,6 +1,6 @@
 """Streaming alarm for data files whose delivery stopped midway.
 
-Each batch adds the first delivery of its cells to a table, and counts anew how
+Each batch adds to a table which cells each respondent got in each delivery, and counts anew how
 far the files that it touches had come at each of their deliveries.  Both
 are written to a folder of the batch's own, so a batch repeated after a stop
 replaces what it wrote before.  A file's latest counts say when it stood still.
@@ -13,31 +13,35 @@ from pyspark.sql import functions as F
 
 from wavelens.session import exists, run_folder
 from wavelens.sources.tables import Archive
-from wavelens.streaming.jobs import ANSWERS_FILES, cell_stream
+from wavelens.streaming.jobs import ANSWERS_FILES, cell_stream, marked_cells
 
 QUIET_DAYS = 7
 
 
-def first_deliveries(cells: DataFrame, header: DataFrame) -> DataFrame:
-    """When each cell of a file's header came first; columns that the header lacks count as one, without a name."""
-    known = header.select("path", F.col("name").alias("varname"), F.lit(True).alias("_known"))
-    return cells.join(known, ["path", "varname"], "left").groupBy(
-        "path", "case_no", F.when(F.col("_known"), F.col("varname")).alias("varname")
-    ).agg(F.min("delivered_at").alias("at"))
+def arrivals(cells: DataFrame, header: DataFrame) -> DataFrame:
+    """Which cells of a file's header each respondent got in each delivery; other cells only tell that there was one."""
+    names = header.select("path", F.col("name").alias("varname"), "number")
+    return marked_cells(cells, names).groupBy("path", "case_no", F.col("delivered_at").alias("at"), "block").agg(F.bit_or("bit").alias("cells"))
 
 
-def progress(firsts: DataFrame, deliveries: DataFrame) -> DataFrame:
+def progress(arrived: DataFrame) -> DataFrame:
     """Per file and time of a delivery: the cells and the respondents that had come by then.
 
     Cells are counted by time first, so the running sums pass over deliveries, not cells.
     """
-    each = firsts.groupBy("path", "case_no", "varname").agg(F.min("at").alias("at"))
-    respondents = each.groupBy("path", "case_no").agg(F.min("at").alias("at"))
-    steps = (
-        each.where("varname is not null").select("path", "at", F.lit(1).alias("cells"), F.lit(0).alias("respondents"))
-        .unionByName(respondents.select("path", "at", F.lit(0).alias("cells"), F.lit(1).alias("respondents")))
-        .unionByName(deliveries.select("path", "at", F.lit(0).alias("cells"), F.lit(0).alias("respondents")))
-    ).groupBy("path", "at").agg(F.sum("cells").alias("cells"), F.sum("respondents").alias("respondents"))
+    # One shuffle and one order serve both windows.
+    respondent = Window.partitionBy("path", "case_no")
+    earlier = Window.partitionBy("path", "case_no", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.col("cells").bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or("cells").over(earlier), F.lit(0).cast("long"))))
+    rows = arrived.repartition("path", "case_no").select(
+        "path", "at", F.bit_count(fresh).alias("cells"),
+        F.min("at").over(respondent).alias("first"), F.row_number().over(respondent.orderBy("block", "at")).alias("row"),
+    )
+    # A respondent counts once, from their first delivery on.
+    steps = rows.select("path", F.inline(F.array(
+        F.struct("at", "cells", F.lit(0).alias("respondents")),
+        F.struct(F.col("first").alias("at"), F.lit(0).alias("cells"), F.when(F.col("row") == 1, 1).otherwise(0).alias("respondents")),
+    ))).groupBy("path", "at").agg(F.sum("cells").alias("cells"), F.sum("respondents").alias("respondents"))
     so_far = Window.partitionBy("path").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     return steps.select("path", "at", F.sum("cells").over(so_far).alias("n_cells"), F.sum("respondents").over(so_far).alias("n_respondents"))
 
@@ -73,16 +77,13 @@ def run_stalls(spark: SparkSession, archive: Archive, source: str, out: str, qui
     alarm was none, so read the state of things with ``stalls``.  A call
     after a stop goes on from the checkpoint in ``out``.
     """
-    header = archive.file_columns.select("path", "name").distinct()
+    header = archive.file_columns.groupBy("path", "name").agg(F.min("position").alias("number"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        first_deliveries(batch, header).write.mode("overwrite").parquet(f"{out}/cells/batch={batch_id}")
-        batch.select("path", F.col("delivered_at").alias("at")).distinct().write.mode("overwrite").parquet(f"{out}/deliveries/batch={batch_id}")
-        touched = spark.read.parquet(f"{out}/deliveries/batch={batch_id}").select("path").distinct()
-        cells, deliveries = (
-            spark.read.parquet(f"{out}/{table}").where(F.col("batch") <= batch_id).join(touched, "path", "left_semi") for table in ("cells", "deliveries")
-        )
-        progress(cells, deliveries).write.mode("overwrite").parquet(f"{out}/progress/batch={batch_id}")
+        arrivals(batch, header).write.mode("overwrite").parquet(f"{out}/arrivals/batch={batch_id}")
+        touched = spark.read.parquet(f"{out}/arrivals/batch={batch_id}").select("path").distinct()
+        arrived = spark.read.parquet(f"{out}/arrivals").where(F.col("batch") <= batch_id).join(touched, "path", "left_semi")
+        progress(arrived).write.mode("overwrite").parquet(f"{out}/progress/batch={batch_id}")
         found = stalls_of(current_history(spark, out), header, quiet_days)
         if exists(spark, f"{out}/alarms"):
             earlier = spark.read.schema("path string, stalled_at timestamp, batch long").parquet(f"{out}/alarms").where(F.col("batch") < batch_id)

@@ -41,6 +41,17 @@ def test_the_layout_is_made_once_for_each_delivery(spark, scratch):
     assert by_file(archive).cells != first.cells
 
 
+def test_each_part_of_the_extract_is_laid_out_without_a_shuffle(spark, scratch):
+    archive = Archive(spark, write_archive(spark, scratch))
+    parts = spark.createDataFrame([*ANSWERS, *ANSWERS], archive.answers.schema).coalesce(1)
+    for mode in ("overwrite", "append"):
+        parts.write.mode(mode).parquet(f"{scratch}/answers.parquet")
+    laid_out = by_file(archive)
+    files = [x.parent.name for x in Path(laid_out.cells.removeprefix("file:")).rglob("*.parquet") if not x.name.startswith(".")]
+    assert len(files) == 2 * len(set(files)) == 8
+    assert rows(laid_out.answers) == rows(archive.answers)
+
+
 def test_a_second_report_reads_no_row_of_the_extract(spark, scratch):
     write_archive(spark, scratch)
     first = rows(prepared_respondents(spark, scratch))

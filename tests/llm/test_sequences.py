@@ -1,11 +1,12 @@
 """Sequence models against searches over every path, on short made-up sequences."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from wavelens.llm.languages import Tagger, forward_backward
+from wavelens.llm.languages import TAG_BYTES, Tagger, forward_backward
 from wavelens.llm.transcripts import Speakers, observe
 from wavelens.llm.urls import UNKNOWN_LETTER, segment
 
@@ -75,3 +76,14 @@ def test_host_names_split_at_least_cost():
                             words[-1] += p
                     ways[sum(costs[p] if k else UNKNOWN_LETTER for p, k in zip(parts, known, strict=True))] = words
         assert segment(name, costs) == ways[min(ways)]
+
+
+def test_a_task_tags_its_texts_in_little_memory():
+    # Random words, made up for the test: hardly any is repeated.
+    letters = np.random.default_rng(1).integers(97, 123, TAG_BYTES).astype(np.uint8)
+    letters[5::6] = 32
+    tracemalloc.start()
+    Tagger(list("abcd")).chances(letters, np.arange(0, TAG_BYTES + 1, TAG_BYTES // 1024))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400 << 20

@@ -15,8 +15,8 @@ from wavelens.llm.blocks import eight_bytes, mix, runs_of, text_blocks, word_has
 SAMPLE_TEXTS, SAMPLE_LETTERS = 400, 2000
 #: Weights that features are hashed to.
 WEIGHTS = 1 << 18
-#: Bytes of text that a task tags at once.
-TAG_BYTES = 8 << 20
+#: Bytes of text that a task tags at once; that takes up to 150 times as much memory.
+TAG_BYTES = 2 << 20
 UNKNOWN = "und"
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from wavelens.functions.codes import whole_int
 from wavelens.functions.tdist import t_quantile
-from wavelens.operators.quality import effective_sample, release_revisions
+from wavelens.operators.quality import effective_sample, redelivered_files, release_revisions
 from wavelens.plans.adjusted import DIMENSIONS, adjusted_shares
 from wavelens.plans.comparisons import change_parts, change_since, cohort_changes, gender_gaps
 
@@ -120,6 +120,16 @@ def test_release_revisions(spark):
     assert {tuple(r) for r in release_revisions(df).collect()} == {("f", "A", 3, 3, 1, 1, 2.0), ("f", "B", 1, 0, 0, 0, None)}
 
 
+def test_only_files_with_a_later_release_are_compared(spark):
+    t1, t2 = dt.datetime(2015, 1, 1), dt.datetime(2015, 2, 1)
+    wide = [("wide", 1, f"V{i}", 1.0, t1) for i in range(130)]
+    rows = [*wide, ("wide", 1, "V129", 1.0, t2), ("late", 1, "A", 1.0, t1), ("late", 1, "B", 1.0, t2), ("late", 2, "A", 1.0, t2),
+            ("copy", 1, "A", 1.0, t1), ("copy", 1, "A", 1.0, t1), (None, 1, None, 1.0, t1), (None, 1, None, 2.0, t2)]
+    df = spark.createDataFrame(rows, "path string, case_no bigint, varname string, value double, delivered_at timestamp")
+    assert {r.path for r in redelivered_files(df).collect()} == {"wide", None}
+    assert {tuple(r) for r in release_revisions(df).collect()} == {("wide", "V129", 1, 0, 0, 0, 0.0), (None, None, 1, 1, 0, 0, 1.0)}
+
+
 def test_whole_numbers_reach_the_ends_of_the_type(spark):
     df = spark.createDataFrame([(-2147483648.0,), (2147483647.0,), (2147483648.0,), (0.5,)], "v double")
     assert [r[0] for r in df.select(whole_int("v")).collect()] == [-2147483648, 2147483647, None, None]

@@ -1,12 +1,15 @@
 """Which items go together, against plain versions over made-up answers."""
 
+import datetime as dt
 import itertools
 import math
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from wavelens.operators.dependence import latest_codes, shared_information, strongest_forest
+from wavelens.operators.harmonize import latest_cells
 
 
 def plain_information(rows):
@@ -53,3 +56,21 @@ def test_latest_whole_codes(spark):
     # The latest cell of respondent 2 is empty; the value before it doesn't count.
     assert found.pop(("f", 1)) == [(1, 2), (4, 0)]
     assert found in ({}, {("f", 2): []})
+
+
+def test_latest_cells_move_as_respondents(spark):
+    times = [dt.datetime(2014, 1, 1), dt.datetime(2015, 1, 1)]
+    cells = [(path, case, name, float(case), times[0]) for path in ("f", "g") for case in range(50) for name in ("V1", "V2", "V3")]
+    cells += [("f", 1, "V2", None, times[1]), ("f", 1, "V1", 1.0, times[0]), ("g", None, "V1", 7.0, None), ("h", 1, "V1", 7.0, times[0])]
+    table = spark.createDataFrame(cells, "path string, case_no long, varname string, value double, delivered_at timestamp")
+    names = spark.createDataFrame([("f", "V1"), ("f", "V2"), ("g", "V1"), ("g", "V3"), ("g", "V9")], "path string, varname string")
+    latest = latest_cells(table.coalesce(1), names)
+    expected = {(p, c, v): (float(c), times[0]) for p, c, v, *_ in cells[:300] if (p, v) in {("f", "V1"), ("f", "V2"), ("g", "V1"), ("g", "V3")}}
+    expected |= {("f", 1, "V2"): (None, times[1]), ("g", None, "V1"): (None, None)}
+    rows = latest.select("path", "case_no", F.inline("latest")).collect()
+    assert len(rows) == len(expected)
+    assert {(r.path, r.case_no, r.varname): (r.value, r.delivered_at) for r in rows} == expected
+    # No shuffle is keyed by the column's name, which would move every cell by itself.
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    keyed = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "case_no" in line]
+    assert keyed and not any("varname" in line or "_slot" in line for line in keyed)

@@ -123,14 +123,11 @@ def harmonize_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_wave_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest value of every wanted cell of the usable files."""
     from wavelens.plans.extract import by_file
-    from wavelens.plans.load import plan_load, wanted_cells
+    from wavelens.plans.load import plan_load
 
     a = by_file(_archive(spark, base_dir))
-    plan = plan_load(a)
-    cells = wanted_cells(a, plan)
-    return cells.groupBy("path", "case_no", "varname").agg(
-        F.max_by("value", "delivered_at").alias("value"), F.max("delivered_at").alias("delivered_at")
-    )
+    names = plan_load(a).colmap.select("path", F.col("source").alias("varname"))
+    return hz.latest_cells(a.answers, names).select("path", "case_no", F.inline("latest"))
 
 
 def tag_provenance(spark: SparkSession, base_dir: str) -> DataFrame:

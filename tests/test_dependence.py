@@ -74,3 +74,10 @@ def test_latest_cells_move_as_respondents(spark):
     plan = latest._jdf.queryExecution().executedPlan().toString()
     keyed = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "case_no" in line]
     assert keyed and not any("varname" in line or "_slot" in line for line in keyed)
+
+
+def test_codes_move_once_as_respondents(spark):
+    table = spark.createDataFrame([("f", 1, "V1", 2.0, 1)], "path string, case_no long, varname string, value double, delivered_at int")
+    colmap = spark.createDataFrame([("f", "V1", "IRN_1")], "path string, source string, target string")
+    plan = latest_codes(table, colmap, ["IRN_1"])._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in line and "case_no" in line for line in plan.splitlines()) == 1

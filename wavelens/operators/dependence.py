@@ -8,19 +8,20 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wavelens.operators.harmonize import latest_cells
+
 
 def latest_codes(cells: DataFrame, colmap: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Per respondent, ``answers``: the code of each item answered, by the item's place in ``targets``.
 
-    Codes are whole and not negative.  The table is long until its last step, so
-    the number of items doesn't widen any aggregation.
+    Codes are whole and not negative.  The number of items doesn't widen any
+    aggregation, only that of the columns of a single file.
     """
     place = F.array_position(F.array(*map(F.lit, targets)), F.col("target")).cast("int")
     wanted = colmap.select("path", F.col("source").alias("varname"), place.alias("item")).where("item > 0")
-    latest = cells.join(wanted, ["path", "varname"]).groupBy("path", "case_no", "item").agg(F.max_by("value", "delivered_at").alias("code"))
-    codes = latest.where((F.col("code") >= 0) & (F.col("code") == F.floor("code")) & (F.col("code") < 1 << 31))
-    answer = F.struct("item", F.col("code").cast("int").alias("code"))
-    return codes.groupBy("path", "case_no").agg(F.array_sort(F.collect_list(answer)).alias("answers"))
+    codes = F.filter("latest", lambda x: (x["value"] >= 0) & (x["value"] == F.floor(x["value"])) & (x["value"] < 1 << 31))
+    answers = F.transform(codes, lambda x: F.struct(x["item"].alias("item"), x["value"].cast("int").alias("code")))
+    return latest_cells(cells, wanted, "item").select("path", "case_no", answers.alias("answers")).where(F.size("answers") > 0)
 
 
 def shared_information(answers: DataFrame) -> DataFrame:

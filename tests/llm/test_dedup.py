@@ -4,8 +4,10 @@ import hashlib
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from wavelens.llm import repeats
 from wavelens.llm.lines import remove_repeated_lines
 from wavelens.llm.neardup import near_duplicates
 from wavelens.llm.repeats import remove_repeats
@@ -126,3 +128,15 @@ def test_every_shared_passage_of_two_lines_goes(spark):
         expected.append(("\n".join(x for at, x in enumerate(lines) if at not in gone), len(lines), len(gone)))
     found = remove_repeated_lines(spark, spark.createDataFrame(rows(texts), SCHEMA)).orderBy("doc_id").collect()
     assert [(x.text, x.n_lines, x.n_removed) for x in found] == expected
+
+
+def test_texts_with_a_common_phrase_share_no_anchor():
+    rng = np.random.default_rng(4)
+    phrase = rng.integers(97, 123, 120, np.uint8)  # made up, like the letters around it
+    texts = [np.concatenate([rng.integers(97, 123, 600, np.uint8), phrase, rng.integers(97, 123, 600, np.uint8)]) for _ in range(20)]
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in texts])])
+    text, _, _, anchor, _ = repeats.anchors(np.concatenate(texts), offsets, repeats.LENGTH, repeats.LENGTH * repeats.GRAMS[0] // 100)
+    of = {}
+    for t, a in zip(text.tolist(), anchor.tolist(), strict=True):
+        of.setdefault(a, set()).add(t)
+    assert max(map(len, of.values())) == 1
